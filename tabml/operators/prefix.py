@@ -14,7 +14,11 @@ experiment) holds a large share of the table.  This operator instead
 4. joins the offsets back and finishes the scan inside each slice.
 
 Every step is a built-in DataFrame operation, so it stays in whole-stage
-codegen.  The range exchange is computed once and reused by both branches.
+codegen.  The block of a row must be the same in the offsets and in the
+rows they are joined to, but range bounds come from sampling and may differ
+if the exchange is evaluated twice (or again after a lost executor).  The
+blocked rows are therefore written once with a reliable ``checkpoint()``
+into the session's checkpoint folder, and both branches read that copy.
 """
 
 from __future__ import annotations
@@ -50,7 +54,8 @@ def segmented_scan(df: DataFrame, keys: Sequence[str],
     n = n_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(k).asc() for k in keys] + _sort_columns(order)
     ranged = (df.repartitionByRange(n, *sort_cols)
-              .withColumn(BLOCK, F.spark_partition_id()))
+              .withColumn(BLOCK, F.spark_partition_id())
+              .checkpoint(eager=True))
 
     block_aggs = [F.count(F.lit(1)).alias("_b_rows")]
     block_aggs += [F.sum(c).alias(f"_b_sum_{c}") for c in sums]

@@ -62,6 +62,19 @@ class CurrentStateTable:
             return self.spark.createDataFrame([], read_schema(RECORD_COLUMNS))
         return self.spark.read.parquet(snapshot)
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Merge ``rows`` into a new snapshot and log their batches."""
+        snapshot, seq = self._latest()
+        base = rows.select(*RECORD_COLUMNS)
+        if snapshot is not None:
+            base = base.unionByName(self.spark.read.parquet(snapshot))
+        target = f"{self.root}/snapshots/{uuid.uuid4().hex}"
+        current_rows(base).write.parquet(target)
+        (rows.select("batch_id").distinct()
+         .withColumn("snapshot", F.lit(target)).withColumn("seq", F.lit(seq + 1))
+         .write.mode("append").parquet(self.log_path))
+        return self.current()
+
     def apply(self, records: DataFrame, steps: int = 1) -> DataFrame:
         """Merge every batch not yet applied, in ``steps`` groups of batches."""
         for step in range(steps):
@@ -69,17 +82,8 @@ class CurrentStateTable:
             pending = records.join(applied, "batch_id", "left_anti")
             if steps > 1:
                 pending = pending.where(F.pmod(F.xxhash64("batch_id"), F.lit(steps)) == step)
-            if pending.isEmpty():
-                continue
-            snapshot, seq = self._latest()
-            base = pending.select(*RECORD_COLUMNS)
-            if snapshot is not None:
-                base = base.unionByName(self.spark.read.parquet(snapshot))
-            target = f"{self.root}/snapshots/{uuid.uuid4().hex}"
-            current_rows(base).write.parquet(target)
-            (pending.select("batch_id").distinct()
-             .withColumn("snapshot", F.lit(target)).withColumn("seq", F.lit(seq + 1))
-             .write.mode("append").parquet(self.log_path))
+            if not pending.isEmpty():
+                self.merge(pending)
         return self.current()
 
 

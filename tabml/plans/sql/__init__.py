@@ -1,0 +1,15 @@
+"""DuckDB SQL stating what some jobs return, one ``<job>.sql`` file each.
+
+The SQL reads the input tables as views named after them and is used by
+the tests to check the Spark jobs against an independent engine.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def statements() -> dict[str, str]:
+    """Job name -> SQL text, for every SQL file beside this module."""
+    folder = resources.files(__package__)
+    return {f.name[:-4]: f.read_text() for f in folder.iterdir() if f.name.endswith(".sql")}
