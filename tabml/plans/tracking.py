@@ -204,8 +204,8 @@ def cv_summary_frame(trials: DataFrame) -> DataFrame:
 
 def best_candidate_frame(summary: DataFrame) -> DataFrame:
     ok = summary.where((F.col("folds") == 3) & ~F.isnan("mean_auc"))
-    best = F.max(F.struct(F.col("mean_auc"), (-F.col("candidate")).alias("neg"),
-                          F.col("candidate"), F.col("params")))
+    best = F.max_by(F.struct(F.col("mean_auc"), F.col("candidate"), F.col("params")),
+                    F.struct(F.col("mean_auc"), (-F.col("candidate")).alias("neg")))
     agg = ok.groupBy("run_id").agg(best.alias("_b"),
                                    F.count(F.lit(1)).cast("int").alias("candidates"))
     return agg.select("run_id", F.col("_b.candidate").alias("candidate"),
