@@ -323,11 +323,13 @@ def saved_model_catalog_frame(stages: DataFrame) -> DataFrame:
     is_clf = F.col("valid") & F.col("m.class").contains(".classification.")
     clf = F.when(is_clf, F.struct(F.col("m.timestamp").alias("ts"), F.col("m.class").alias("cls"),
                                   F.col("m.paramMap").alias("params")))
+    # The classifier file of a model; if there were several, the latest.
+    clf_order = F.when(is_clf, F.struct(F.col("m.timestamp"), F.col("m.class")))
     agg = rows.groupBy("model_path").agg(
         F.max(F.when(F.col("run_uuid") != F.lit(""), F.col("run_uuid"))).alias("run_uuid"),
         F.count(F.lit(1)).cast("int").alias("stages"),
         F.sum((~F.col("valid")).cast("int")).cast("int").alias("corrupt_stages"),
-        F.max(clf).alias("_c"))
+        F.max_by(clf, clf_order).alias("_c"))
     return agg.select("model_path", "run_uuid", "stages", "corrupt_stages",
                       F.regexp_extract(F.col("_c.cls"), r"([^.]+)$", 1).alias("classifier_class"),
                       F.col("_c.params").alias("params"),

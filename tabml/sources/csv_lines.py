@@ -95,8 +95,11 @@ def validated_lines(lines: DataFrame) -> DataFrame:
     """
     text = lines.select("file_id", "line_no", _without_cr().alias("line"))
     skipped = is_blank("line") | ((F.col("line_no") == 1) & (F.col("line") == F.lit(HEADER_TEXT)))
-    parts = F.transform(F.split(F.col("line"), _UNQUOTED_COMMA, -1),
-                        lambda f: F.regexp_replace(f, '"', ""))
+    # The quote-aware split costs time quadratic in the line length, so it is
+    # used only on lines that hold a quote.
+    quoted = F.transform(F.split(F.col("line"), _UNQUOTED_COMMA, -1),
+                         lambda f: F.regexp_replace(f, '"', ""))
+    parts = F.when(F.col("line").contains('"'), quoted).otherwise(F.split(F.col("line"), ",", -1))
     with_parts = text.withColumn("skipped", skipped).withColumn("fields", parts)
     n = F.size("fields")
     bad_numeric = [F.when(~_numeric_ok(F.try_element_at(F.col("fields"), F.lit(i + 1))),
