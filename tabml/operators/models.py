@@ -48,15 +48,27 @@ def estimator(algorithm: str, params: dict | None = None, seed: int = DEFAULT_SE
     raise ValueError(f"unknown algorithm {algorithm!r}")
 
 
+ROWS_PER_FIT_PARTITION = 100_000
+
+
+def fit_partitions(df: DataFrame) -> int:
+    """Partitions for a fit input: about 100k rows each, at least one.
+
+    MLlib learners run one Spark job per iteration or tree level, so on a
+    small input every extra partition is pure task overhead, while a large
+    input still spreads over as many tasks as it needs."""
+    return max(1, -(-df.count() // ROWS_PER_FIT_PARTITION))
+
+
 def fit_layout(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Lay rows out deterministically for fitting.
 
     Tree learners sample and bin per partition, so their result depends on
     the input layout even with a fixed seed.  Hash-partitioning by the row
-    key into a stated number of partitions and sorting within them makes a
-    repeated fit see the same layout.
+    key into a count derived from the data and sorting within partitions
+    makes a repeated fit on the same rows see the same layout.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or fit_partitions(df)
     return df.repartition(n, key).sortWithinPartitions(key)
 
 
