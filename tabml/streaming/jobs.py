@@ -89,17 +89,25 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 HIST_SCHEMA = "run_uuid string, day date, score double, pos bigint, neg bigint"
 
 
-def daily_auc_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+def _late_bound(stream: DataFrame, watermark: str | None) -> DataFrame:
+    return stream.withWatermark("scored_at", watermark) if watermark else stream
+
+
+def daily_auc_stream(spark: SparkSession, stream: DataFrame, root: str,
+                     watermark: str | None = None) -> DataFrame:
     """Keep exact daily AUC per run while predictions stream in.
 
-    Repeats are removed with streaming deduplication (state bounded by a
-    60-day watermark on scored_at); each micro-batch adds its score
-    histogram; the AUC of every (run, day) the batch touched is recomputed
-    from the full histogram of that (run, day) only.
+    Repeats are removed by streaming deduplication, so a row counts once
+    whenever it arrives; each micro-batch adds its score histogram and the
+    AUC of every (run, day) the batch touched is recomputed from the full
+    histogram of that (run, day) only.  Without ``watermark`` the result
+    does not depend on arrival order and the dedup state keeps every
+    distinct row (use the RocksDB state store at scale); a watermark such
+    as "60 days" bounds the state but ignores rows arriving later than that.
     """
     hist_table = EpochTable(spark, f"{root}/histogram")
     auc_table = EpochTable(spark, f"{root}/daily_auc")
-    distinct = stream.withWatermark("scored_at", "60 days").dropDuplicates()
+    distinct = _late_bound(stream, watermark).dropDuplicates()
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = (batch.withColumn("score", element("raw_prediction", 1))
@@ -123,11 +131,14 @@ def daily_auc_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataF
             .select("run_uuid", "day", "_r.positives", "_r.negatives", "_r.auc"))
 
 
-def prediction_counts_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+def prediction_counts_stream(spark: SparkSession, stream: DataFrame, root: str,
+                             watermark: str | None = None) -> DataFrame:
     """Predictions, predicted positives and mean probability per run and
-    hour, updated as rows arrive (late rows within 30 days included)."""
+    hour, updated as rows arrive.  Late rows update their hour; with a
+    ``watermark`` the state of old hours is dropped and later rows for them
+    are ignored."""
     table = EpochTable(spark, f"{root}/hourly")
-    agg = (stream.withWatermark("scored_at", "30 days")
+    agg = (_late_bound(stream, watermark)
            .groupBy("run_uuid", F.window("scored_at", "1 hour").alias("w"))
            .agg(F.count(F.lit(1)).alias("predictions"),
                 F.sum((F.col("prediction") == 1.0).cast("long")).alias("predicted_positives"),
