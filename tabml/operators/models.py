@@ -8,7 +8,10 @@ into plain columns.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
                                        NaiveBayes, RandomForestClassifier)
@@ -72,6 +75,20 @@ def fit_layout(df: DataFrame, key: str, partitions: int | None = None) -> DataFr
     return df.repartition(n, key).sortWithinPartitions(key)
 
 
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` (memory, then disk) while a block reads it several times.
+
+    Pipeline fits make one pass per stage and per iteration; without this
+    every pass would recompute the input's lineage.  Lost blocks are
+    recomputed from that deterministic lineage."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def full_pipeline(algorithm: str, params: dict | None = None, seed: int = DEFAULT_SEED,
                   spec: FeatureSpec = INCOME_SPEC) -> Pipeline:
     """Encoders followed by the classifier, as one pipeline to fit and save."""

@@ -6,6 +6,7 @@ unseen in training are skipped by the indexer.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +15,22 @@ from tabml.operators import roc
 from tabml.operators.encoding import INCOME_SPEC, FeatureSpec, fit_encoders, slot_names
 from tabml.operators.models import (DECISION_TREE, DEFAULT_SEED, LOGISTIC_REGRESSION,
                                     NAIVE_BAYES, RANDOM_FOREST, estimator, fit_layout,
-                                    full_pipeline, score_columns)
+                                    full_pipeline, persisted, score_columns)
 from tabml.operators.sampling import TEST, TRAIN
 from tabml.plans.census import modelling_rows
 
 
 def encoded_split(rows: DataFrame, spec: FeatureSpec = INCOME_SPEC):
-    """(encoders, encoded training rows laid out for fitting, encoded test rows)."""
+    """(encoders, encoded training rows laid out for fitting and persisted,
+    encoded test rows).  Callers unpersist the training rows after fitting."""
     train = rows.where(F.col("split") == F.lit(TRAIN))
     test = rows.where(F.col("split") == F.lit(TEST))
-    encoders = fit_encoders(train, spec)
-    cols = [spec.key, spec.label, "features"]
-    tr = fit_layout(encoders.transform(train).select(*cols), spec.key)
+    with persisted(train) as kept:
+        encoders = fit_encoders(kept, spec)
+        cols = [spec.key, spec.label, "features"]
+        tr = fit_layout(encoders.transform(kept).select(*cols), spec.key)
+        tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
+        tr.count()
     te = encoders.transform(test).select(*cols)
     return encoders, tr, te
 
@@ -71,6 +76,7 @@ def fit_naive_bayes(spark: SparkSession, folder: str, smoothing: float = 1.0) ->
     """Log priors and per-slot log probabilities of Naive Bayes (smoothing 1)."""
     encoders, tr, _ = encoded_split(modelling_rows(spark, folder))
     model = estimator(NAIVE_BAYES, {"smoothing": smoothing}).fit(tr)
+    tr.unpersist()
     return naive_bayes_params_frame(spark, model, slot_names(encoders))
 
 
@@ -78,6 +84,7 @@ def naive_bayes_test_scores(spark: SparkSession, folder: str, smoothing: float =
     """Naive Bayes scores of every encodable test row."""
     _, tr, te = encoded_split(modelling_rows(spark, folder))
     model = estimator(NAIVE_BAYES, {"smoothing": smoothing}).fit(tr)
+    tr.unpersist()
     return naive_bayes_scores(model.transform(te))
 
 
@@ -89,6 +96,7 @@ def fit_logistic_regression(spark: SparkSession, folder: str, reg: float = 0.01,
     lr = estimator(LOGISTIC_REGRESSION, {"regParam": reg, "elasticNetParam": elastic_net,
                                          "maxIter": 1000, "tol": 1e-12})
     model = lr.fit(tr)
+    tr.unpersist()
     names = slot_names(encoders)
     coef = model.coefficients.toArray()
     rows = [(-1, "intercept", float(model.intercept))]
@@ -100,6 +108,7 @@ def fit_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Depth-6 Gini tree (maxBins 40, seed 100) scoring the test rows."""
     _, tr, te = encoded_split(modelling_rows(spark, folder))
     model = estimator(DECISION_TREE, {"maxDepth": 6, "maxBins": 40}, DEFAULT_SEED).fit(tr)
+    tr.unpersist()
     return tree_scores(model.transform(te))
 
 
@@ -108,6 +117,7 @@ def fit_random_forest(spark: SparkSession, folder: str) -> DataFrame:
     _, tr, te = encoded_split(modelling_rows(spark, folder))
     model = estimator(RANDOM_FOREST, {"maxDepth": 6, "maxBins": 20, "numTrees": 20},
                       DEFAULT_SEED).fit(tr)
+    tr.unpersist()
     return tree_scores(model.transform(te), total=20.0)
 
 
@@ -118,17 +128,17 @@ def holdout_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     (regParam 0.01, maxIter 10) fitted on the training rows -> exact test
     AUC of the raw score.  One row: algorithm, n_train, n_test, auc.
     """
-    rows = modelling_rows(spark, folder)
-    train = rows.where(F.col("split") == F.lit(TRAIN))
-    test = rows.where(F.col("split") == F.lit(TEST))
-    model = full_pipeline(LOGISTIC_REGRESSION, {"regParam": 0.01, "maxIter": 10}).fit(
-        fit_layout(train, INCOME_SPEC.key))
-    scored = score_columns(model.transform(test), [INCOME_SPEC.key, INCOME_SPEC.label])
-    kept = scored.where(is_finite("label") & is_finite("raw_1"))
-    result = roc.auc(kept.withColumn("algorithm", F.lit(LOGISTIC_REGRESSION)), ["algorithm"],
-                     score="raw_1")
-    n_train = train.groupBy().agg(F.count(F.lit(1)).alias("n_train"))
-    n_test = scored.groupBy().agg(F.count(F.lit(1)).alias("n_test"))
-    return (result.join(n_train.withColumn("algorithm", F.lit(LOGISTIC_REGRESSION)), "algorithm")
-            .join(n_test.withColumn("algorithm", F.lit(LOGISTIC_REGRESSION)), "algorithm")
-            .select("algorithm", "n_train", "n_test", "auc"))
+    with persisted(modelling_rows(spark, folder)) as rows:
+        train = rows.where(F.col("split") == F.lit(TRAIN))
+        test = rows.where(F.col("split") == F.lit(TEST))
+        model = full_pipeline(LOGISTIC_REGRESSION, {"regParam": 0.01, "maxIter": 10}).fit(
+            fit_layout(train, INCOME_SPEC.key))
+        with persisted(score_columns(model.transform(test),
+                                     [INCOME_SPEC.key, INCOME_SPEC.label])) as scored:
+            kept = scored.where(is_finite("label") & is_finite("raw_1"))
+            result = roc.auc(kept, [], score="raw_1").first()
+            n_test = scored.count()
+        n_train = train.count()
+    return spark.createDataFrame(
+        [(LOGISTIC_REGRESSION, n_train, n_test, result["auc"] if result else None)],
+        "algorithm string, n_train bigint, n_test bigint, auc double")
