@@ -670,6 +670,184 @@ SELECT income, age, fnlwgt, education_num, capital_gain, capital_loss, hours_per
 REGISTER_CENSUS_TABLE_SQL = f"""WITH csv AS ({CSV_SCAN_REFERENCE_OPTIONS_SQL})
 SELECT * EXCLUDE (file_id, line_no) FROM csv"""
 
+# Naive Bayes (smoothing 1) in closed form over the encoded training rows:
+# per class, one-hot slot sums are category counts and numeric slot sums
+# are column sums.
+_NAIVE_BAYES = _MODEL + """,
+slot_count AS (SELECT COUNT(*) AS d FROM slot_layout),
+class_rows AS (
+  SELECT c.label, COUNT(t.person_id) AS n_c
+  FROM (VALUES (0.0::DOUBLE), (1.0::DOUBLE)) AS c(label) LEFT JOIN train t USING (label)
+  GROUP BY c.label
+),
+numeric_long AS (
+  SELECT label, 'age' AS feature, age AS value FROM train
+  UNION ALL SELECT label, 'fnlwgt', fnlwgt FROM train
+  UNION ALL SELECT label, 'education_num', education_num FROM train
+  UNION ALL SELECT label, 'capital_gain', capital_gain FROM train
+  UNION ALL SELECT label, 'capital_loss', capital_loss FROM train
+  UNION ALL SELECT label, 'hours_per_week', hours_per_week FROM train
+),
+slot_sums AS (
+  SELECT c.label, s.slot, s.feature, s.category,
+         COALESCE(CASE WHEN s.category IS NULL
+                       THEN (SELECT SUM(value) FROM numeric_long n
+                             WHERE n.label = c.label AND n.feature = s.feature)
+                       ELSE (SELECT COUNT(*) FROM train_categories t
+                             WHERE t.label = c.label AND t.feature = s.feature
+                               AND t.category = s.category) END, 0) AS total
+  FROM slot_layout s, class_rows c
+),
+class_sums AS (SELECT label, SUM(total) AS all_total FROM slot_sums GROUP BY label),
+log_probs AS (
+  SELECT s.label, s.slot,
+         CASE WHEN s.category IS NULL THEN s.feature ELSE s.feature || '=' || s.category END
+           AS slot_name,
+         ln(s.total + 1.0) - ln(c.all_total + 1.0 * (SELECT d FROM slot_count)) AS log_prob
+  FROM slot_sums s JOIN class_sums c USING (label)
+  UNION ALL
+  SELECT label, -1, 'prior',
+         ln(n_c + 1.0) - ln((SELECT COUNT(*) FROM train) + 2.0)
+  FROM class_rows
+)"""
+
+FIT_NAIVE_BAYES_SQL = f"""WITH {_NAIVE_BAYES}
+SELECT label, CAST(slot AS INTEGER) AS slot, slot_name, log_prob FROM log_probs"""
+
+NAIVE_BAYES_TEST_SCORES_SQL = f"""WITH {_NAIVE_BAYES},
+test AS (SELECT * FROM model_split WHERE split = 'test'),
+test_categories AS (
+  SELECT person_id, 'workclass' AS feature, workclass AS category FROM test
+  UNION ALL SELECT person_id, 'education', education FROM test
+  UNION ALL SELECT person_id, 'relationship', relationship FROM test
+  UNION ALL SELECT person_id, 'race', race FROM test
+  UNION ALL SELECT person_id, 'sex', sex FROM test
+),
+encodable AS (
+  SELECT person_id FROM test_categories t
+  LEFT JOIN category_index c USING (feature, category)
+  GROUP BY person_id HAVING COUNT(c.idx) = 5
+),
+contributions AS (
+  SELECT t.person_id, p.label, p.log_prob AS part
+  FROM test_categories t JOIN slot_layout s USING (feature, category)
+  JOIN log_probs p ON p.slot = s.slot
+  UNION ALL
+  SELECT n.person_id, p.label, p.log_prob * n.value
+  FROM (SELECT person_id, 'age' AS feature, age AS value FROM test
+        UNION ALL SELECT person_id, 'fnlwgt', fnlwgt FROM test
+        UNION ALL SELECT person_id, 'education_num', education_num FROM test
+        UNION ALL SELECT person_id, 'capital_gain', capital_gain FROM test
+        UNION ALL SELECT person_id, 'capital_loss', capital_loss FROM test
+        UNION ALL SELECT person_id, 'hours_per_week', hours_per_week FROM test) n
+  JOIN slot_layout s ON s.feature = n.feature AND s.category IS NULL
+  JOIN log_probs p ON p.slot = s.slot
+  WHERE n.value <> 0
+  UNION ALL
+  SELECT e.person_id, p.label, p.log_prob FROM encodable e, log_probs p WHERE p.slot = -1
+),
+raws AS (
+  SELECT c.person_id,
+         SUM(part) FILTER (WHERE c.label = 0.0) AS raw_0,
+         SUM(part) FILTER (WHERE c.label = 1.0) AS raw_1
+  FROM contributions c JOIN encodable USING (person_id) GROUP BY c.person_id
+)
+SELECT r.person_id, t.label, r.raw_0, r.raw_1,
+       CASE WHEN isnan(r.raw_0) OR isnan(r.raw_1) THEN 'NaN'::DOUBLE
+            WHEN r.raw_0 - r.raw_1 > 700 THEN 0.0
+            WHEN r.raw_0 - r.raw_1 < -700 THEN 1.0
+            ELSE 1.0 / (1.0 + exp(r.raw_0 - r.raw_1)) END AS probability_1,
+       CASE WHEN r.raw_1 > r.raw_0 THEN 1.0 ELSE 0.0 END AS prediction
+FROM raws r JOIN test t USING (person_id)"""
+
+_STORE = _LATEST_METRICS + """,
+model_owners AS (
+  SELECT DISTINCT t.artifact_uri FROM tracked_runs t
+  WHERE EXISTS (SELECT 1 FROM stage_metadata s
+                WHERE starts_with(s.path, t.artifact_uri || '/model/'))
+)"""
+
+RUNS_TABLE_FROM_STORE_SQL = f"""WITH {_STORE},
+tag_maps AS (
+  SELECT run_uuid, map_from_entries(list((key, value))) AS tags
+  FROM (SELECT run_uuid, key, max(value) AS value FROM run_tags GROUP BY ALL) GROUP BY run_uuid
+),
+param_maps AS (
+  SELECT run_uuid, map_from_entries(list((key, value))) AS params
+  FROM (SELECT run_uuid, key, max(value) AS value FROM run_params GROUP BY ALL) GROUP BY run_uuid
+),
+metric_maps AS (
+  SELECT run_uuid, map_from_entries(list((key, value))) AS metrics
+  FROM latest_metrics GROUP BY run_uuid
+)
+SELECT t.run_uuid AS run_id, e.name AS experiment, g.algorithm, t.status, t.start_time,
+       t.end_time,
+       CASE WHEN t.artifact_uri IN (SELECT artifact_uri FROM model_owners)
+            THEN t.artifact_uri || '/model' END AS model_path,
+       tm.tags, pm.params, mm.metrics
+FROM tracked_runs t
+LEFT JOIN experiment_dirs e USING (experiment_id) LEFT JOIN algorithms g USING (run_uuid)
+LEFT JOIN tag_maps tm USING (run_uuid) LEFT JOIN param_maps pm USING (run_uuid)
+LEFT JOIN metric_maps mm USING (run_uuid)
+WHERE t.parent_run_uuid IS NULL"""
+
+_CATALOG = """
+stage_files AS (
+  SELECT regexp_extract(path, '^(.*?)/stages/', 1) AS model_path,
+         regexp_extract(path, '([^/]+)/artifacts/model', 1) AS run_uuid,
+         CASE WHEN json_valid(content) THEN content END AS parsed
+  FROM stage_metadata
+),
+checked_files AS (
+  SELECT model_path, run_uuid, COALESCE(json_type(parsed::JSON) = 'OBJECT', false) AS valid,
+         CASE WHEN json_type(parsed::JSON) = 'OBJECT' THEN parsed::JSON END AS doc
+  FROM stage_files
+),
+classifiers AS (
+  SELECT model_path, doc FROM checked_files
+  WHERE valid AND contains(doc ->> '$.class', '.classification.')
+),
+latest_classifier AS (
+  SELECT model_path, arg_max(doc, (CAST(doc ->> '$.timestamp' AS BIGINT), doc ->> '$.class'))
+         AS doc
+  FROM classifiers GROUP BY model_path
+),
+catalog AS (
+  SELECT f.model_path, max(NULLIF(f.run_uuid, '')) AS run_uuid,
+         CAST(COUNT(*) AS INTEGER) AS stages,
+         CAST(COUNT(*) FILTER (WHERE NOT f.valid) AS INTEGER) AS corrupt_stages,
+         regexp_extract(any_value(c.doc ->> '$.class'), '([^.]+)$', 1) AS classifier_class,
+         any_value(c.doc -> '$.paramMap') AS param_doc,
+         make_timestamp(CAST(any_value(c.doc ->> '$.timestamp') AS BIGINT) * 1000) AS saved_at
+  FROM checked_files f LEFT JOIN latest_classifier c USING (model_path)
+  GROUP BY f.model_path
+)"""
+
+SAVED_MODEL_CATALOG_SQL = f"""WITH {_CATALOG}
+SELECT model_path, run_uuid, stages, corrupt_stages,
+       CASE WHEN classifier_class = '' THEN NULL ELSE classifier_class END AS classifier_class,
+       CASE WHEN param_doc IS NOT NULL THEN map_from_entries(list_transform(json_keys(param_doc),
+         lambda k: struct_pack(key := k, value :=
+           CASE WHEN json_type(param_doc, '$."' || k || '"') = 'VARCHAR'
+                THEN param_doc ->> ('$."' || k || '"')
+                ELSE CAST(param_doc -> ('$."' || k || '"') AS VARCHAR) END))) END AS params,
+       saved_at
+FROM catalog"""
+
+MODEL_LINEAGE_SQL = f"""WITH {_CATALOG}, {_LATEST_METRICS}
+SELECT c.model_path, c.run_uuid, e.name AS experiment_name, t.status, t.lifecycle_stage,
+       g.algorithm, l.auc, NULLIF(c.classifier_class, '') AS classifier_class,
+       CASE WHEN g.algorithm IS NULL OR NULLIF(c.classifier_class, '') IS NULL THEN NULL
+            ELSE COALESCE(CASE g.algorithm
+                   WHEN 'Logistic Regression' THEN 'LogisticRegressionModel'
+                   WHEN 'Decision Tree' THEN 'DecisionTreeClassificationModel'
+                   WHEN 'Naive Bayes' THEN 'NaiveBayesModel'
+                   WHEN 'Random Forest' THEN 'RandomForestClassificationModel' END
+                 = c.classifier_class, false) END AS algorithm_matches
+FROM catalog c LEFT JOIN tracked_runs t USING (run_uuid)
+LEFT JOIN experiment_dirs e USING (experiment_id) LEFT JOIN algorithms g USING (run_uuid)
+LEFT JOIN latest_auc l USING (run_uuid)"""
+
 REFERENCE_SQL = {
     "extract_scores": EXTRACT_SCORES_SQL,
     "finite_score_filter": FINITE_SCORE_FILTER_SQL,
@@ -714,4 +892,9 @@ REFERENCE_SQL = {
     "register_census_table": REGISTER_CENSUS_TABLE_SQL,
     "streaming_daily_auc": DAILY_AUC_PER_RUN_SQL,
     "streaming_leaderboard": COMPARE_RUNS_SQL,
+    "fit_naive_bayes": FIT_NAIVE_BAYES_SQL,
+    "naive_bayes_test_scores": NAIVE_BAYES_TEST_SCORES_SQL,
+    "runs_table_from_store": RUNS_TABLE_FROM_STORE_SQL,
+    "saved_model_catalog": SAVED_MODEL_CATALOG_SQL,
+    "model_lineage": MODEL_LINEAGE_SQL,
 }
