@@ -336,6 +336,37 @@ def saved_model_catalog_frame(stages: DataFrame) -> DataFrame:
                       ms_to_timestamp(F.col("_c.ts")).alias("saved_at"))
 
 
+def saved_models_in_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog of pipelines saved under ``root`` (``<root>/<model>/stages/
+    <stage>/metadata/part-*``), read straight from their metadata files."""
+    files = (spark.read.text(f"{root.rstrip('/')}/*/stages/*/metadata/part-*", wholetext=True)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")))
+    return saved_model_catalog_frame(files)
+
+
+def rank_recorded_runs(runs: DataFrame, experiment: str | None = None,
+                       tag: tuple[str, str] | None = None, param: tuple[str, str] | None = None,
+                       min_metric: tuple[str, float] | None = None,
+                       metric: str = "auc") -> DataFrame:
+    """Filter a ``runs`` result table by experiment, tag, param or metric and
+    rank the finished runs of each experiment by ``metric`` (descending,
+    ties by run id)."""
+    out = runs.where(F.col("status") == F.lit("FINISHED"))
+    if experiment is not None:
+        out = out.where(F.col("experiment") == F.lit(experiment))
+    if tag is not None:
+        out = out.where(F.try_element_at("tags", F.lit(tag[0])) == F.lit(tag[1]))
+    if param is not None:
+        out = out.where(F.try_element_at("params", F.lit(param[0])) == F.lit(param[1]))
+    value = F.try_element_at("metrics", F.lit(metric))
+    out = out.withColumn("_metric", value).where(F.col("_metric").isNotNull()
+                                                 & ~F.isnan("_metric"))
+    if min_metric is not None:
+        out = out.where(F.try_element_at("metrics", F.lit(min_metric[0])) >= min_metric[1])
+    ranked = rank_within(out, ["experiment"], [("_metric", False), ("run_id", True)])
+    return ranked.drop("_metric")
+
+
 def model_lineage_frame(stages, runs, experiments, params, metrics) -> DataFrame:
     catalog = saved_model_catalog_frame(stages)
     info = runs.select("run_uuid", "experiment_id", "status", "lifecycle_stage")

@@ -123,3 +123,20 @@ def test_suite_resumes_and_records_failures(spark, sf001):
     assert again[NAIVE_BAYES]["reused"]
     assert again[NAIVE_BAYES]["run_id"] == first[NAIVE_BAYES]["run_id"]
     assert again[NAIVE_BAYES]["auc"] == first[NAIVE_BAYES]["auc"]
+
+
+def test_saved_folder_catalog_and_run_ranking(spark, sf001):
+    from tabml.plans.tracking import rank_recorded_runs, saved_models_in_folder
+    rows = modelling_rows(spark, sf001)
+    root = new_folder(spark, "test_catalog")
+    res = experiments.run_experiment(spark, rows, NAIVE_BAYES, root, "cmp")
+    experiments.run_experiment(spark, rows, NAIVE_BAYES, root, "cmp", tags={})
+    catalog = saved_models_in_folder(spark, f"{root}/models").collect()
+    assert len(catalog) == 2
+    assert {r["classifier_class"] for r in catalog} == {"NaiveBayesModel"}
+    assert all(r["corrupt_stages"] == 0 and r["stages"] == 4 for r in catalog)
+    store = experiments.ResultStore(spark, root)
+    tagged = rank_recorded_runs(store.runs(), experiment="cmp", tag=("version", "0.0.1")).collect()
+    assert [r["run_id"] for r in tagged] == [res["run_id"]] and tagged[0]["rank"] == 1
+    both = rank_recorded_runs(store.runs(), experiment="cmp").collect()
+    assert sorted(r["rank"] for r in both) == [1, 2]
