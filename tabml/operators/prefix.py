@@ -13,6 +13,11 @@ experiment) holds a large share of the table.  This operator instead
 3. turns those slice rows into exclusive offsets with a small window;
 4. joins the offsets back and finishes the scan inside each slice.
 
+When the input has at most ``SMALL_SCAN_ROWS`` rows no group can
+overload a task, and a plain window does the same work with fewer jobs;
+the row count that decides this also sizes the blocks (about
+``ROWS_PER_BLOCK`` rows each) when the input is larger.
+
 Every step is a built-in DataFrame operation, so it stays in whole-stage
 codegen.  The block of a row must be the same in the offsets and in the
 rows they are joined to, but range bounds come from sampling and may differ
@@ -29,6 +34,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_scan_block"
+SMALL_SCAN_ROWS = 2_000_000
+ROWS_PER_BLOCK = 1_000_000
 
 
 def _sort_columns(order: Sequence[tuple[str, bool]]) -> list[Column]:
@@ -50,8 +57,16 @@ def segmented_scan(df: DataFrame, keys: Sequence[str],
     size.  ``leads`` needs all order directions to be equal.
     """
     keys = list(keys)
+    if leads and len({asc for _, asc in order}) != 1:
+        raise ValueError("leads need one sort direction for all order columns")
     spark = df.sparkSession
-    n = n_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = n_blocks
+    if n is None:
+        rows = df.count()
+        if rows <= SMALL_SCAN_ROWS:
+            return _window_scan(df, keys, order, sums, leads)
+        n = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                -(-rows // ROWS_PER_BLOCK))
     sort_cols = [F.col(k).asc() for k in keys] + _sort_columns(order)
     ranged = (df.repartitionByRange(n, *sort_cols)
               .withColumn(BLOCK, F.spark_partition_id())
@@ -60,10 +75,7 @@ def segmented_scan(df: DataFrame, keys: Sequence[str],
     block_aggs = [F.count(F.lit(1)).alias("_b_rows")]
     block_aggs += [F.sum(c).alias(f"_b_sum_{c}") for c in sums]
     if leads:
-        directions = {asc for _, asc in order}
-        if len(directions) != 1:
-            raise ValueError("leads need one sort direction for all order columns")
-        pick = F.min_by if directions.pop() else F.max_by
+        pick = F.min_by if order[0][1] else F.max_by
         order_key = F.struct(*[F.col(c) for c, _ in order])
         first = pick(F.struct(*[F.col(c) for c in leads]), order_key)
         block_aggs.append(first.alias("_b_first"))
@@ -95,6 +107,23 @@ def segmented_scan(df: DataFrame, keys: Sequence[str],
     return out.drop(*drop)
 
 
+def _window_scan(df: DataFrame, keys: list[str], order: Sequence[tuple[str, bool]],
+                 sums: Sequence[str], leads: Sequence[str]) -> DataFrame:
+    """The same columns as the blocked scan, from one window per group;
+    only used on inputs small enough for any group to fit in a task."""
+    group = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    ordered = group.orderBy(*_sort_columns(order))
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = df.withColumn("position", F.row_number().over(ordered).cast("long"))
+    out = out.withColumn("group_rows", F.count(F.lit(1)).over(group))
+    for c in sums:
+        out = out.withColumn(f"cum_{c}", F.sum(c).over(running))
+        out = out.withColumn(f"total_{c}", F.sum(c).over(group))
+    for c in leads:
+        out = out.withColumn(f"next_{c}", F.lead(c).over(ordered))
+    return out
+
+
 def rank_within(df: DataFrame, keys: Sequence[str],
                 order: Sequence[tuple[str, bool]], name: str = "rank",
                 n_blocks: int | None = None) -> DataFrame:
