@@ -848,6 +848,133 @@ FROM catalog c LEFT JOIN tracked_runs t USING (run_uuid)
 LEFT JOIN experiment_dirs e USING (experiment_id) LEFT JOIN algorithms g USING (run_uuid)
 LEFT JOIN latest_auc l USING (run_uuid)"""
 
+
+_SMOOTHINGS = ["0", "0.5", "1", "2", "5", "10", "20"]
+
+
+def _fold_naive_bayes(f: int) -> str:
+    """CTEs scoring fold ``f`` of the training rows with Naive Bayes fitted
+    in closed form on the other folds, for every smoothing of the grid.
+    Raw scores are rounded to 1e-6 so rows with equal feature vectors tie
+    whatever order the sums were taken in."""
+    return f"""
+tr{f} AS (SELECT * FROM train WHERE fold <> {f}),
+va{f} AS (SELECT * FROM train WHERE fold = {f}),
+trc{f} AS (
+  SELECT 'workclass' AS feature, workclass AS category, label FROM tr{f}
+  UNION ALL SELECT 'education', education, label FROM tr{f}
+  UNION ALL SELECT 'relationship', relationship, label FROM tr{f}
+  UNION ALL SELECT 'race', race, label FROM tr{f}
+  UNION ALL SELECT 'sex', sex, label FROM tr{f}
+),
+idx{f} AS (
+  SELECT feature, category,
+         ROW_NUMBER() OVER (PARTITION BY feature ORDER BY COUNT(*) DESC, category) - 1 AS idx,
+         COUNT(*) OVER (PARTITION BY feature) AS n_cat
+  FROM trc{f} GROUP BY feature, category
+),
+onehot{f} AS (SELECT feature, category FROM idx{f} WHERE idx < n_cat - 1),
+slots{f} AS (
+  SELECT feature, category FROM onehot{f}
+  UNION ALL SELECT feature, NULL FROM (VALUES ('age'), ('fnlwgt'), ('education_num'),
+    ('capital_gain'), ('capital_loss'), ('hours_per_week')) AS n(feature)
+),
+num{f} AS (
+  SELECT label, 'age' AS feature, age AS value FROM tr{f}
+  UNION ALL SELECT label, 'fnlwgt', fnlwgt FROM tr{f}
+  UNION ALL SELECT label, 'education_num', education_num FROM tr{f}
+  UNION ALL SELECT label, 'capital_gain', capital_gain FROM tr{f}
+  UNION ALL SELECT label, 'capital_loss', capital_loss FROM tr{f}
+  UNION ALL SELECT label, 'hours_per_week', hours_per_week FROM tr{f}
+),
+sums{f} AS (
+  SELECT c.label, s.feature, s.category,
+         COALESCE(CASE WHEN s.category IS NULL
+                       THEN (SELECT SUM(value) FROM num{f} n
+                             WHERE n.label = c.label AND n.feature = s.feature)
+                       ELSE (SELECT COUNT(*) FROM trc{f} t WHERE t.label = c.label
+                             AND t.feature = s.feature AND t.category = s.category) END, 0)
+           AS total
+  FROM slots{f} s, (VALUES (0.0::DOUBLE), (1.0::DOUBLE)) AS c(label)
+),
+theta{f} AS (
+  SELECT g.lam, s.label, s.feature, s.category,
+         ln(s.total + g.lam)
+           - ln(SUM(s.total) OVER (PARTITION BY g.lam, s.label)
+                + g.lam * (SELECT COUNT(*) FROM slots{f})) AS log_prob
+  FROM sums{f} s, grid g
+),
+prior{f} AS (
+  SELECT g.lam, c.label,
+         ln((SELECT COUNT(*) FROM tr{f} t WHERE t.label = c.label) + g.lam)
+           - ln((SELECT COUNT(*) FROM tr{f}) + 2 * g.lam) AS log_prob
+  FROM grid g, (VALUES (0.0::DOUBLE), (1.0::DOUBLE)) AS c(label)
+),
+vac{f} AS (
+  SELECT person_id, 'workclass' AS feature, workclass AS category FROM va{f}
+  UNION ALL SELECT person_id, 'education', education FROM va{f}
+  UNION ALL SELECT person_id, 'relationship', relationship FROM va{f}
+  UNION ALL SELECT person_id, 'race', race FROM va{f}
+  UNION ALL SELECT person_id, 'sex', sex FROM va{f}
+),
+enc{f} AS (
+  SELECT v.person_id FROM vac{f} v LEFT JOIN idx{f} i USING (feature, category)
+  GROUP BY v.person_id HAVING COUNT(i.idx) = 5
+),
+parts{f} AS (
+  SELECT v.person_id, t.lam, t.label, t.log_prob AS part
+  FROM vac{f} v JOIN theta{f} t ON t.feature = v.feature AND t.category = v.category
+  UNION ALL
+  SELECT n.person_id, t.lam, t.label, t.log_prob * n.value
+  FROM (SELECT person_id, 'age' AS feature, age AS value FROM va{f}
+        UNION ALL SELECT person_id, 'fnlwgt', fnlwgt FROM va{f}
+        UNION ALL SELECT person_id, 'education_num', education_num FROM va{f}
+        UNION ALL SELECT person_id, 'capital_gain', capital_gain FROM va{f}
+        UNION ALL SELECT person_id, 'capital_loss', capital_loss FROM va{f}
+        UNION ALL SELECT person_id, 'hours_per_week', hours_per_week FROM va{f}) n
+  JOIN theta{f} t ON t.feature = n.feature AND t.category IS NULL
+  WHERE n.value <> 0
+  UNION ALL
+  SELECT e.person_id, p.lam, p.label, p.log_prob FROM enc{f} e, prior{f} p
+),
+raw{f} AS (
+  SELECT p.person_id, p.lam, round(SUM(part) FILTER (WHERE p.label = 1.0), 6) AS score
+  FROM parts{f} p JOIN enc{f} USING (person_id) GROUP BY p.person_id, p.lam
+),
+scored{f} AS (
+  SELECT r.lam, r.score, v.label FROM raw{f} r JOIN va{f} v USING (person_id)
+  WHERE isfinite(r.score)
+),
+ranks{f} AS (
+  SELECT lam, label,
+         RANK() OVER (PARTITION BY lam ORDER BY score)
+           + (COUNT(*) OVER (PARTITION BY lam, score) - 1) / 2.0 AS mid_rank
+  FROM scored{f}
+),
+auc{f} AS (
+  SELECT lam, {f} AS fold,
+         CASE WHEN COUNT(*) FILTER (WHERE label = 1.0) = 0
+                OR COUNT(*) FILTER (WHERE label = 0.0) = 0 THEN NULL
+              ELSE (SUM(mid_rank) FILTER (WHERE label = 1.0)
+                    - COUNT(*) FILTER (WHERE label = 1.0)
+                      * (COUNT(*) FILTER (WHERE label = 1.0) + 1) / 2.0)
+                   / (COUNT(*) FILTER (WHERE label = 1.0)::DOUBLE
+                      * COUNT(*) FILTER (WHERE label = 0.0)) END AS auc
+  FROM ranks{f} GROUP BY lam
+)"""
+
+
+GRID_SEARCH_CV_NAIVE_BAYES_SQL = (
+    "WITH " + _MODEL + ",\ngrid AS (SELECT * FROM (VALUES "
+    + ", ".join(f"({i}, '{v}', {v}::DOUBLE)" for i, v in enumerate(_SMOOTHINGS))
+    + ") AS g(candidate, text, lam)),"
+    + ",".join(_fold_naive_bayes(f) for f in range(3)) + """
+SELECT CAST(g.candidate AS INTEGER) AS candidate, CAST(f.fold AS INTEGER) AS fold,
+       MAP {'smoothing': g.text} AS params, a.auc
+FROM grid g CROSS JOIN (VALUES (0), (1), (2)) AS f(fold)
+LEFT JOIN (SELECT * FROM auc0 UNION ALL SELECT * FROM auc1 UNION ALL SELECT * FROM auc2) a
+  ON a.lam = g.lam AND a.fold = f.fold""")
+
 REFERENCE_SQL = {
     "extract_scores": EXTRACT_SCORES_SQL,
     "finite_score_filter": FINITE_SCORE_FILTER_SQL,
@@ -897,4 +1024,5 @@ REFERENCE_SQL = {
     "runs_table_from_store": RUNS_TABLE_FROM_STORE_SQL,
     "saved_model_catalog": SAVED_MODEL_CATALOG_SQL,
     "model_lineage": MODEL_LINEAGE_SQL,
+    "grid_search_cv_naive_bayes": GRID_SEARCH_CV_NAIVE_BAYES_SQL,
 }
