@@ -16,6 +16,7 @@ from tabml.operators.encoding import (INCOME_SPEC, FeatureSpec, category_index,
                                       slot_layout_from_index, stack_categories)
 from tabml.operators.sampling import TEST, TRAIN, with_split
 from tabml.plans.census import census_rows, modelling_rows
+from tabml.session import new_folder
 from tabml.sources.census import current_rows, model_rows
 
 
@@ -108,8 +109,12 @@ def category_index_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_encoding_train_apply(spark: SparkSession, folder: str) -> DataFrame:
-    """Slot layout of the feature vector fitted on the training rows."""
+    """Slot layout of the feature vector fitted on the training rows.
+
+    The fitted encoders are saved (under a fresh work folder) so the same
+    layout can be applied to any table with ``PipelineModel.load``."""
     rows = modelling_rows(spark, folder)
+    fit_encoders(train_rows(rows)).write().save(new_folder(spark, "encoders"))
     return slot_layout_from_index(category_index(train_rows(rows)))
 
 

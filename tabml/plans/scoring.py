@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabml.functions.columns import element, is_finite
 from tabml.operators import roc
+from tabml.plans.tracking import latest_metrics_frame
 from tabml.session import new_folder
 from tabml.sources.census import current_rows
 from tabml.sources.tables import (CENSUS_RECORDS, RUN_METRICS, SCORED_ROWS, TRACKED_RUNS,
@@ -151,7 +152,6 @@ def approx_distinct_frame(scored: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def latest_auc_metric(metrics: DataFrame) -> DataFrame:
-    from tabml.plans.tracking import latest_metrics_frame
     return (latest_metrics_frame(metrics).where(F.col("key") == F.lit("auc"))
             .select("run_uuid", F.col("value").alias("logged_auc")))
 
@@ -179,8 +179,11 @@ def extract_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def finite_score_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-run counts of rows removed by each evaluation filter."""
-    return finite_filter_report(_scored(spark, folder))
+    """Per-run counts of rows removed by each evaluation filter; the kept
+    rows are written (partitioned by run) for the evaluation jobs."""
+    scored = _scored(spark, folder)
+    write_evaluation_rows(spark, scored)
+    return finite_filter_report(scored)
 
 
 def auc_per_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,8 +198,10 @@ def auc_raw_vs_probability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roc_curve_per_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact ROC curve of every run: one point per distinct score."""
-    return roc_curve_frame(_scored(spark, folder))
+    """Exact ROC curve of every run: one point per distinct score, written
+    as a table partitioned by run and read back."""
+    path = write_roc_points(spark, roc_curve_frame(_scored(spark, folder)))
+    return spark.read.parquet(path).select("run_uuid", *roc.POINT_COLUMNS)
 
 
 def write_roc_points(spark: SparkSession, points: DataFrame, folder: str | None = None) -> str:

@@ -416,16 +416,26 @@ def failed_run_audit(spark: SparkSession, folder: str) -> DataFrame:
                                       STAGE_METADATA))
 
 
-def runs_table_from_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The flat runs table: one row per main run with maps of tags, params
-    and current metrics."""
-    return runs_table_frame(*_t(spark, folder, TRACKED_RUNS, EXPERIMENT_DIRS, RUN_PARAMS,
-                                RUN_METRICS, RUN_TAGS, STAGE_METADATA))
+RUNS_COLUMNS = ["run_id", "experiment", "algorithm", "status", "start_time", "end_time",
+                "model_path", "tags", "params", "metrics"]
 
 
-def cv_trials_from_store(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per tuning candidate and fold, rebuilt from candidate runs."""
-    return cv_trials_frame(*_t(spark, folder, TRACKED_RUNS, RUN_PARAMS, RUN_METRICS))
+def runs_table_from_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat runs table: one row per main run with maps of tags, params
+    and current metrics, written partitioned by experiment and read back."""
+    table = runs_table_frame(*_t(spark, folder, TRACKED_RUNS, EXPERIMENT_DIRS, RUN_PARAMS,
+                                 RUN_METRICS, RUN_TAGS, STAGE_METADATA))
+    return spark.read.parquet(write_runs_table(spark, table)).select(*RUNS_COLUMNS)
+
+
+def cv_trials_from_store(spark: SparkSession, folder: str,
+                         results: str | None = None) -> DataFrame:
+    """One row per tuning candidate and fold, rebuilt from candidate runs
+    and appended to the ``cv_trials`` result table under ``results``."""
+    trials = cv_trials_frame(*_t(spark, folder, TRACKED_RUNS, RUN_PARAMS, RUN_METRICS))
+    target = f"{results or new_folder(spark, 'results')}/cv_trials_from_store"
+    trials.write.mode("append").parquet(target)
+    return spark.read.parquet(target).select("run_id", "candidate", "fold", "params", "auc")
 
 
 def cv_candidate_summary(spark: SparkSession, folder: str) -> DataFrame:
