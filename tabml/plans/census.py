@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.operators.sampling import split_counts as split_counts_frame
@@ -24,54 +24,76 @@ from tabml.sources.tables import CENSUS_RECORDS, SCORED_ROWS, read_table
 class CurrentStateTable:
     """A current-state person table built by merging census batches.
 
-    Layout under ``root``: ``snapshots/<id>/`` holds complete versions of the
-    table and ``applied/`` is an append-only log of (batch_id, snapshot,
-    seq).  A merge writes a new snapshot first and logs its batches last,
-    so a stop at any point leaves the previous version current and the
-    unlogged batches pending.  The merge itself (``current_rows`` over the
-    old snapshot and the new rows) is idempotent and order-free, so a batch
-    merged twice after a stop changes nothing.
+    Persons are spread over ``buckets`` by a hash of ``person_id``; a merge
+    reads and rewrites only the buckets its rows touch, so a small late
+    batch does not rewrite the whole table.  Layout under ``root``:
+
+    * ``snapshots/<id>/bucket=<b>/`` - merged versions of touched buckets;
+    * ``manifest/`` - append-only (bucket, path, seq); the current version
+      of a bucket is its entry with the greatest seq;
+    * ``applied/`` - append-only (batch_id, seq) of applied batches.
+
+    A merge writes its bucket files first, then the manifest entries, then
+    the applied batches, so a stop at any point leaves every bucket at a
+    complete version.  The merge (``current_rows`` over the old bucket and
+    the new rows) is idempotent and order-free, so batches merged again
+    after a stop change nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
         self.log_path = f"{self.root}/applied"
+        self.manifest_path = f"{self.root}/manifest"
 
-    def _log(self) -> DataFrame | None:
+    def _read(self, path: str, schema: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.log_path)
-        except Exception:  # no batch applied yet: the log folder does not exist
+            return self.spark.read.schema(schema).parquet(path)
+        except Exception:  # nothing written yet: the folder does not exist
             return None
 
-    def _latest(self):
-        log = self._log()
-        if log is None:
-            return None, 0
-        row = log.orderBy(F.col("seq").desc()).select("snapshot", "seq").first()
-        return (row["snapshot"], row["seq"]) if row else (None, 0)
+    def _manifest(self) -> dict[int, tuple[str, int]]:
+        """bucket -> (path, seq) of its current version (bucket-count rows)."""
+        df = self._read(self.manifest_path, "bucket int, path string, seq int")
+        if df is None:
+            return {}
+        latest = df.groupBy("bucket").agg(F.max_by("path", "seq").alias("path"),
+                                          F.max("seq").alias("seq"))
+        return {r["bucket"]: (r["path"], r["seq"]) for r in latest.collect()}
 
     def applied_batches(self) -> DataFrame:
-        log = self._log()
+        log = self._read(self.log_path, "batch_id bigint, seq int")
         if log is None:
-            return self.spark.createDataFrame([], "batch_id bigint, snapshot string, seq int")
+            return self.spark.createDataFrame([], "batch_id bigint, seq int")
         return log
 
     def current(self) -> DataFrame:
-        snapshot, _ = self._latest()
-        if snapshot is None:
+        paths = [p for p, _ in self._manifest().values()]
+        if not paths:
             return self.spark.createDataFrame([], read_schema(RECORD_COLUMNS))
-        return self.spark.read.parquet(snapshot)
+        return self.spark.read.schema(read_schema(RECORD_COLUMNS)).parquet(*paths)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("person_id"), F.lit(self.buckets)).cast("int")
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        """Merge ``rows`` into a new snapshot and log their batches."""
-        snapshot, seq = self._latest()
-        base = rows.select(*RECORD_COLUMNS)
-        if snapshot is not None:
-            base = base.unionByName(self.spark.read.parquet(snapshot))
+        """Merge ``rows`` into the buckets they touch and log their batches."""
+        manifest = self._manifest()
+        seq = max((q for _, q in manifest.values()), default=0) + 1
+        new = rows.select(*RECORD_COLUMNS).withColumn("bucket", self._bucket())
+        touched = sorted(r["bucket"] for r in new.select("bucket").distinct().collect())
+        old_paths = [manifest[b][0] for b in touched if b in manifest]
+        base = new
+        if old_paths:
+            old = (self.spark.read.schema(read_schema(RECORD_COLUMNS)).parquet(*old_paths)
+                   .withColumn("bucket", self._bucket()))
+            base = base.unionByName(old)
         target = f"{self.root}/snapshots/{uuid.uuid4().hex}"
-        current_rows(base).write.parquet(target)
-        (rows.select("batch_id").distinct()
-         .withColumn("snapshot", F.lit(target)).withColumn("seq", F.lit(seq + 1))
+        merged = current_rows(base.drop("bucket")).withColumn("bucket", self._bucket())
+        merged.repartition("bucket").write.partitionBy("bucket").parquet(target)
+        entries = [(b, f"{target}/bucket={b}", seq) for b in touched]
+        self.spark.createDataFrame(entries, "bucket int, path string, seq int").write.mode(
+            "append").parquet(self.manifest_path)
+        (rows.select("batch_id").distinct().withColumn("seq", F.lit(seq))
          .write.mode("append").parquet(self.log_path))
         return self.current()
 
