@@ -140,3 +140,19 @@ def test_saved_folder_catalog_and_run_ranking(spark, sf001):
     assert [r["run_id"] for r in tagged] == [res["run_id"]] and tagged[0]["rank"] == 1
     both = rank_recorded_runs(store.runs(), experiment="cmp").collect()
     assert sorted(r["rank"] for r in both) == [1, 2]
+
+
+def test_logistic_regression_experiment_quality(spark, sf001):
+    res = experiments.run_experiment(spark, modelling_rows(spark, sf001), "Logistic Regression",
+                                     new_folder(spark, "test_lr"))
+    assert res["cv_auc"] >= 0.78 and res["auc_probability"] >= 0.78
+    assert set(res["best_params"]) == {"regParam", "elasticNetParam", "maxIter"}
+
+
+def test_random_forest_experiment_quality(spark, sf001):
+    res = experiments.run_experiment(spark, modelling_rows(spark, sf001), "Random Forest",
+                                     new_folder(spark, "test_rf"))
+    assert res["cv_auc"] >= 0.74 and res["auc_probability"] >= 0.76
+    root = res["model_path"].rsplit("/models/", 1)[0]
+    trials = spark.read.parquet(experiments.ResultStore(spark, root).path("cv_trials"))
+    assert trials.count() == 36
