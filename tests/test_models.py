@@ -123,6 +123,9 @@ def test_suite_resumes_and_records_failures(spark, sf001):
     assert again[NAIVE_BAYES]["reused"]
     assert again[NAIVE_BAYES]["run_id"] == first[NAIVE_BAYES]["run_id"]
     assert again[NAIVE_BAYES]["auc"] == first[NAIVE_BAYES]["auc"]
+    store = experiments.ResultStore(spark, root)
+    assert spark.read.parquet(store.path("experiments")).count() == 1
+    assert store.experiment_id("suite") == store.experiment_id("suite")
 
 
 def test_saved_folder_catalog_and_run_ranking(spark, sf001):
