@@ -21,27 +21,27 @@ from tabml.sources.census import (NUMERIC_SURVEY_COLUMNS, RECORD_COLUMNS, TEXT_S
 from tabml.sources.tables import CENSUS_RECORDS, SCORED_ROWS, read_table
 
 
-class CurrentStateTable:
-    """A current-state person table built by merging census batches.
+class BucketedTable:
+    """A keyed table kept as hash buckets, merged bucket by bucket.
 
-    Persons are spread over ``buckets`` by a hash of ``person_id``; a merge
-    reads and rewrites only the buckets its rows touch, so a small late
-    batch does not rewrite the whole table.  Layout under ``root``:
+    Rows are spread over ``buckets`` by a hash of ``key``; a merge reads and
+    rewrites only the buckets its rows touch.  Layout under ``root``:
 
     * ``snapshots/<id>/bucket=<b>/`` - merged versions of touched buckets;
     * ``manifest/`` - append-only (bucket, path, seq); the current version
       of a bucket is its entry with the greatest seq;
-    * ``applied/`` - append-only (batch_id, seq) of applied batches.
+    * ``applied/`` - append-only (batch_id, seq) when rows carry a batch_id.
 
     A merge writes its bucket files first, then the manifest entries, then
     the applied batches, so a stop at any point leaves every bucket at a
-    complete version.  The merge (``current_rows`` over the old bucket and
-    the new rows) is idempotent and order-free, so batches merged again
-    after a stop change nothing.
+    complete version.  Merge functions must be idempotent, so that rows
+    merged again after a stop change nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: str,
+                 buckets: int = 64):
+        self.spark, self.root, self.key = spark, root.rstrip("/"), key
+        self.schema, self.buckets = schema, buckets
         self.log_path = f"{self.root}/applied"
         self.manifest_path = f"{self.root}/manifest"
 
@@ -69,34 +69,52 @@ class CurrentStateTable:
     def current(self) -> DataFrame:
         paths = [p for p, _ in self._manifest().values()]
         if not paths:
-            return self.spark.createDataFrame([], read_schema(RECORD_COLUMNS))
-        return self.spark.read.schema(read_schema(RECORD_COLUMNS)).parquet(*paths)
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def bucket_of(self, key: str | None = None) -> Column:
+        return F.pmod(F.xxhash64(key or self.key), F.lit(self.buckets)).cast("int")
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("person_id"), F.lit(self.buckets)).cast("int")
+    def merge(self, rows: DataFrame, combine, touched_keys: DataFrame | None = None) -> DataFrame:
+        """Replace the touched buckets by ``combine(old_rows, rows)``.
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """Merge ``rows`` into the buckets they touch and log their batches."""
+        ``touched_keys`` (one ``key`` column) names the keys the merge may
+        change; by default the keys of ``rows``."""
+        keys = touched_keys if touched_keys is not None else rows.select(self.key)
         manifest = self._manifest()
         seq = max((q for _, q in manifest.values()), default=0) + 1
-        new = rows.select(*RECORD_COLUMNS).withColumn("bucket", self._bucket())
-        touched = sorted(r["bucket"] for r in new.select("bucket").distinct().collect())
+        touched = sorted(r["b"] for r in keys.select(self.bucket_of().alias("b")).distinct()
+                         .collect())
         old_paths = [manifest[b][0] for b in touched if b in manifest]
-        base = new
-        if old_paths:
-            old = (self.spark.read.schema(read_schema(RECORD_COLUMNS)).parquet(*old_paths)
-                   .withColumn("bucket", self._bucket()))
-            base = base.unionByName(old)
+        old = (self.spark.read.schema(self.schema).parquet(*old_paths) if old_paths
+               else self.spark.createDataFrame([], self.schema))
+        merged = combine(old, rows).withColumn("bucket", self.bucket_of())
         target = f"{self.root}/snapshots/{uuid.uuid4().hex}"
-        merged = current_rows(base.drop("bucket")).withColumn("bucket", self._bucket())
         merged.repartition("bucket").write.partitionBy("bucket").parquet(target)
         entries = [(b, f"{target}/bucket={b}", seq) for b in touched]
         self.spark.createDataFrame(entries, "bucket int, path string, seq int").write.mode(
             "append").parquet(self.manifest_path)
-        (rows.select("batch_id").distinct().withColumn("seq", F.lit(seq))
-         .write.mode("append").parquet(self.log_path))
+        if "batch_id" in rows.columns:
+            (rows.select("batch_id").distinct().withColumn("seq", F.lit(seq))
+             .write.mode("append").parquet(self.log_path))
         return self.current()
 
+
+def _latest_versions(old: DataFrame, rows: DataFrame) -> DataFrame:
+    return current_rows(rows.select(*RECORD_COLUMNS).unionByName(old.select(*RECORD_COLUMNS)))
+
+
+class CurrentStateTable(BucketedTable):
+    """The current-state census table: one row per person_id, the latest
+    version winning (see ``current_rows``), kept in hash buckets of
+    person_id so a merge rewrites only the buckets its batches touch."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        super().__init__(spark, root, "person_id", read_schema(RECORD_COLUMNS), buckets)
+
+    def merge(self, rows: DataFrame, combine=None, touched_keys=None) -> DataFrame:
+        return super().merge(rows, combine or _latest_versions, touched_keys)
+
     def apply(self, records: DataFrame, steps: int = 1) -> DataFrame:
         """Merge every batch not yet applied, in ``steps`` groups of batches."""
         for step in range(steps):

@@ -22,7 +22,7 @@ from tabml.operators.encoding import INCOME_SPEC
 from tabml.operators.models import (NAIVE_BAYES, fit_layout, full_pipeline, load_model,
                                     save_model, score_columns)
 from tabml.operators.sampling import TRAIN
-from tabml.plans.census import CurrentStateTable, modelling_rows
+from tabml.plans.census import BucketedTable, CurrentStateTable, modelling_rows
 from tabml.plans.scoring_census import nb_prediction, scorable_rows
 from tabml.plans.tracking import compare_runs_frame
 from tabml.session import new_folder
@@ -164,13 +164,10 @@ def prediction_counts_stream(spark: SparkSession, stream: DataFrame, root: str,
 def census_upsert_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Keep the current-state census table up to date from landed rows."""
     state = CurrentStateTable(spark, f"{root}/state")
-    epochs = EpochTable(spark, f"{root}/epochs")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if epoch in epochs.commits():
-            return
+        # The merge is idempotent, so a replayed batch changes nothing.
         state.merge(batch.select(*RECORD_COLUMNS))
-        epochs.write(spark.createDataFrame([(epoch,)], "epoch bigint"), epoch)
 
     _run(stream, handle, f"{root}/checkpoint")
     return state.current()
@@ -184,36 +181,33 @@ def census_scoring_stream(spark: SparkSession, stream: DataFrame, model_path: st
                           root: str) -> DataFrame:
     """Score each person's current census row as rows arrive.
 
-    The current-state table is merged per micro-batch; the persons the batch
-    touched are rescored from their current row (or lose their score when
-    that row cannot be scored), all others keep theirs.
+    Each micro-batch merges into the bucketed current-state table; the
+    persons it touched are rescored from their current row (or lose their
+    score when that row cannot be scored) in a bucketed score table, so a
+    batch rewrites only the buckets of the persons it touched.  Both merges
+    are idempotent, so a replayed batch changes nothing.
     """
     model = load_model(spark, model_path)
     naive_bayes = model.stages[-1].__class__.__name__ == "NaiveBayesModel"
     state = CurrentStateTable(spark, f"{root}/state")
-    scores = EpochTable(spark, f"{root}/scores")
+    scores = BucketedTable(spark, f"{root}/scores", "person_id", SCORES_SCHEMA)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        if epoch in scores.commits():
-            return
-        current = state.merge(batch.select(*RECORD_COLUMNS))
-        touched = batch.select("person_id").distinct()
-        fresh = current.join(touched, "person_id", "left_semi")
+    def rescore(old: DataFrame, fresh: DataFrame) -> DataFrame:
         scored = score_columns(model.transform(scorable_rows(fresh).join(
             fresh.select("person_id", "loaded_at"), "person_id")), ["person_id", "loaded_at"])
         if naive_bayes:
             scored = nb_prediction(scored)
-        kept = scores.read(SCORES_SCHEMA + ", epoch bigint").join(touched, "person_id",
-                                                                  "left_anti")
-        snapshot = kept.drop("epoch").unionByName(scored.select(
-            "person_id", "loaded_at", "raw_0", "raw_1", "probability_1", "prediction"))
-        scores.write(snapshot.withColumn("epoch", F.lit(epoch)), epoch)
+        kept = old.join(fresh.select("person_id"), "person_id", "left_anti")
+        return kept.unionByName(scored.select(*[c.split()[0] for c in SCORES_SCHEMA.split(", ")]))
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        current = state.merge(batch.select(*RECORD_COLUMNS))
+        touched = batch.select("person_id").distinct()
+        fresh = current.join(touched, "person_id", "left_semi")
+        scores.merge(fresh, rescore, touched_keys=touched)
 
     _run(stream, handle, f"{root}/checkpoint")
-    commits = scores.commits()
-    if not commits:
-        return spark.createDataFrame([], SCORES_SCHEMA)
-    return spark.read.parquet(commits[max(commits)]).drop("epoch")
+    return scores.current()
 
 
 METRICS_SCHEMA = ("run_uuid string, key string, value double, logged_at timestamp, "

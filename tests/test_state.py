@@ -7,8 +7,11 @@ import os
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
+from tabml.operators.models import (NAIVE_BAYES, fit_layout, full_pipeline, save_model,
+                                    score_columns)
 from tabml.plans import scoring
-from tabml.plans.census import CurrentStateTable, census_rows
+from tabml.plans.census import CurrentStateTable, census_rows, modelling_rows
+from tabml.plans.scoring_census import nb_prediction, scorable_rows
 from tabml.plans.reference_sql import CENSUS_INCREMENTAL_UPSERT_SQL, DAILY_AUC_PER_RUN_SQL
 from tabml.session import new_folder
 from tabml.sources.census import current_rows
@@ -64,3 +67,17 @@ def test_streamed_counts_cover_every_row(spark, sf001, tmp_path):
     counts = jobs.prediction_counts_stream(spark, stream, new_folder(spark, "test_stream"))
     total = counts.agg(F.sum("predictions")).collect()[0][0]
     assert total == spark.read.parquet(os.path.join(sf001, "scored_rows.parquet")).count()
+
+
+def test_streamed_scoring_over_many_batches_equals_batch(spark, odd, tmp_path):
+    train = modelling_rows(spark, odd).where(F.col("split") == "train")
+    model = full_pipeline(NAIVE_BAYES, {"smoothing": "1"}).fit(fit_layout(train, "person_id"))
+    path = save_model(model, str(tmp_path / "model"))
+    split_table(spark, odd, "census_records", str(tmp_path / "in"), 3)
+    stream = jobs.table_stream(spark, str(tmp_path / "in"), "census_records", max_files=1)
+    streamed = jobs.census_scoring_stream(spark, stream, path, new_folder(spark, "test_stream"))
+    current = current_rows(census_rows(spark, odd))
+    batch = nb_prediction(score_columns(model.transform(scorable_rows(current).join(
+        current.select("person_id", "loaded_at"), "person_id")), ["person_id", "loaded_at"]))
+    cols = ["person_id", "loaded_at", "raw_0", "raw_1", "probability_1", "prediction"]
+    assert sorted_rows(streamed.select(*cols)) == sorted_rows(batch.select(*cols))
