@@ -38,9 +38,10 @@ class BucketedTable:
     merged again after a stop change nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: str,
+    def __init__(self, spark: SparkSession, root: str, key: str | list[str], schema: str,
                  buckets: int = 64):
-        self.spark, self.root, self.key = spark, root.rstrip("/"), key
+        self.spark, self.root = spark, root.rstrip("/")
+        self.key = [key] if isinstance(key, str) else list(key)
         self.schema, self.buckets = schema, buckets
         self.log_path = f"{self.root}/applied"
         self.manifest_path = f"{self.root}/manifest"
@@ -72,15 +73,25 @@ class BucketedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def bucket_of(self, key: str | None = None) -> Column:
-        return F.pmod(F.xxhash64(key or self.key), F.lit(self.buckets)).cast("int")
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
 
-    def merge(self, rows: DataFrame, combine, touched_keys: DataFrame | None = None) -> DataFrame:
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """Current rows of the given keys, reading only their buckets."""
+        manifest = self._manifest()
+        wanted = [r["b"] for r in keys.select(self.bucket_of().alias("b")).distinct().collect()]
+        paths = [manifest[b][0] for b in sorted(wanted) if b in manifest]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return (self.spark.read.schema(self.schema).parquet(*paths)
+                .join(keys.select(*self.key).distinct(), self.key, "left_semi"))
+
+    def merge(self, rows: DataFrame, combine, touched_keys: DataFrame | None = None) -> None:
         """Replace the touched buckets by ``combine(old_rows, rows)``.
 
-        ``touched_keys`` (one ``key`` column) names the keys the merge may
+        ``touched_keys`` (the ``key`` columns) names the keys the merge may
         change; by default the keys of ``rows``."""
-        keys = touched_keys if touched_keys is not None else rows.select(self.key)
+        keys = touched_keys if touched_keys is not None else rows.select(*self.key)
         manifest = self._manifest()
         seq = max((q for _, q in manifest.values()), default=0) + 1
         touched = sorted(r["b"] for r in keys.select(self.bucket_of().alias("b")).distinct()
@@ -97,7 +108,6 @@ class BucketedTable:
         if "batch_id" in rows.columns:
             (rows.select("batch_id").distinct().withColumn("seq", F.lit(seq))
              .write.mode("append").parquet(self.log_path))
-        return self.current()
 
 
 def _latest_versions(old: DataFrame, rows: DataFrame) -> DataFrame:
@@ -112,8 +122,8 @@ class CurrentStateTable(BucketedTable):
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         super().__init__(spark, root, "person_id", read_schema(RECORD_COLUMNS), buckets)
 
-    def merge(self, rows: DataFrame, combine=None, touched_keys=None) -> DataFrame:
-        return super().merge(rows, combine or _latest_versions, touched_keys)
+    def merge(self, rows: DataFrame, combine=None, touched_keys=None) -> None:
+        super().merge(rows, combine or _latest_versions, touched_keys)
 
     def apply(self, records: DataFrame, steps: int = 1) -> DataFrame:
         """Merge every batch not yet applied, in ``steps`` groups of batches."""

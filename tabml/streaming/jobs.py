@@ -93,42 +93,47 @@ def _late_bound(stream: DataFrame, watermark: str | None) -> DataFrame:
     return stream.withWatermark("scored_at", watermark) if watermark else stream
 
 
+DAILY_AUC_SCHEMA = ("run_uuid string, day date, positives bigint, negatives bigint, "
+                    "auc double")
+
+
 def daily_auc_stream(spark: SparkSession, stream: DataFrame, root: str,
                      watermark: str | None = None) -> DataFrame:
     """Keep exact daily AUC per run while predictions stream in.
 
     Repeats are removed by streaming deduplication, so a row counts once
-    whenever it arrives; each micro-batch adds its score histogram and the
-    AUC of every (run, day) the batch touched is recomputed from the full
-    histogram of that (run, day) only.  Without ``watermark`` the result
-    does not depend on arrival order and the dedup state keeps every
+    whenever it arrives.  The score histogram and the AUCs are bucketed
+    tables keyed by (run, day): a micro-batch adds its histogram to the
+    buckets it touches and recomputes the AUC of the (run, day) keys it
+    touched from their full histogram only.  Without ``watermark`` the
+    result does not depend on arrival order and the dedup state keeps every
     distinct row (use the RocksDB state store at scale); a watermark such
     as "60 days" bounds the state but ignores rows arriving later than that.
     """
-    hist_table = EpochTable(spark, f"{root}/histogram")
-    auc_table = EpochTable(spark, f"{root}/daily_auc")
+    keys = ["run_uuid", "day"]
+    hist_table = BucketedTable(spark, f"{root}/histogram", keys, HIST_SCHEMA)
+    auc_table = BucketedTable(spark, f"{root}/daily_auc", keys, DAILY_AUC_SCHEMA)
     distinct = _late_bound(stream, watermark).dropDuplicates()
 
+    def add_counts(old: DataFrame, delta: DataFrame) -> DataFrame:
+        return (old.unionByName(delta).groupBy(*keys, "score")
+                .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
+
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = (batch.withColumn("score", element("raw_prediction", 1))
                 .where(F.col("label").isNotNull() & is_finite("label") & is_finite("score"))
                 .withColumn("day", F.to_date("scored_at")))
-        delta = roc.score_histogram(rows, ["run_uuid", "day"])
-        if not hist_table.write(delta.select("run_uuid", "day", "score", "pos", "neg"), epoch):
-            return
-        touched = delta.select("run_uuid", "day").distinct()
-        hist = (hist_table.read(HIST_SCHEMA).join(touched, ["run_uuid", "day"], "left_semi")
-                .groupBy("run_uuid", "day", "score")
-                .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
-        auc_table.write(roc.auc_from_histogram(hist, ["run_uuid", "day"])
-                        .withColumn("epoch", F.lit(epoch)), epoch)
+        delta = roc.score_histogram(rows, keys).select(*keys, "score", "pos", "neg")
+        touched = delta.select(*keys).distinct()
+        hist_table.merge(delta, add_counts, touched_keys=touched)
+        fresh = roc.auc_from_histogram(hist_table.rows_for(touched), keys)
+
+        def replace(old: DataFrame, new: DataFrame) -> DataFrame:
+            return old.join(new.select(*keys), keys, "left_anti").unionByName(new)
+        auc_table.merge(fresh, replace, touched_keys=touched)
 
     _run(distinct, handle, f"{root}/checkpoint")
-    results = auc_table.read("run_uuid string, day date, positives bigint, negatives bigint, "
-                             "auc double, epoch bigint")
-    latest = F.max_by(F.struct("positives", "negatives", "auc"), "epoch")
-    return (results.groupBy("run_uuid", "day").agg(latest.alias("_r"))
-            .select("run_uuid", "day", "_r.positives", "_r.negatives", "_r.auc"))
+    return auc_table.current()
 
 
 def prediction_counts_stream(spark: SparkSession, stream: DataFrame, root: str,
@@ -201,10 +206,9 @@ def census_scoring_stream(spark: SparkSession, stream: DataFrame, model_path: st
         return kept.unionByName(scored.select(*[c.split()[0] for c in SCORES_SCHEMA.split(", ")]))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        current = state.merge(batch.select(*RECORD_COLUMNS))
+        state.merge(batch.select(*RECORD_COLUMNS))
         touched = batch.select("person_id").distinct()
-        fresh = current.join(touched, "person_id", "left_semi")
-        scores.merge(fresh, rescore, touched_keys=touched)
+        scores.merge(state.rows_for(touched), rescore, touched_keys=touched)
 
     _run(stream, handle, f"{root}/checkpoint")
     return scores.current()
