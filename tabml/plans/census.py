@@ -96,6 +96,8 @@ class BucketedTable:
         seq = max((q for _, q in manifest.values()), default=0) + 1
         touched = sorted(r["b"] for r in keys.select(self.bucket_of().alias("b")).distinct()
                          .collect())
+        if not touched:
+            return
         old_paths = [manifest[b][0] for b in touched if b in manifest]
         old = (self.spark.read.schema(self.schema).parquet(*old_paths) if old_paths
                else self.spark.createDataFrame([], self.schema))

@@ -218,30 +218,48 @@ METRICS_SCHEMA = ("run_uuid string, key string, value double, logged_at timestam
                   "step bigint, is_nan boolean")
 
 
+RANK_SCHEMA = ("experiment_id bigint, experiment_name string, run_uuid string, "
+               "algorithm string, auc double, rank int")
+
+
 def leaderboard_stream(spark: SparkSession, stream: DataFrame, runs: DataFrame,
                        experiments: DataFrame, params: DataFrame, root: str) -> DataFrame:
     """Keep the per-experiment ranking of finished runs by test AUC while
-    metrics are logged; each batch re-ranks only the experiments it touched."""
-    metrics = EpochTable(spark, f"{root}/metrics")
-    ranks = EpochTable(spark, f"{root}/ranking")
-    rank_schema = ("experiment_id bigint, experiment_name string, run_uuid string, "
-                   "algorithm string, auc double, rank int, epoch bigint")
+    metrics are logged.
+
+    Only the latest 'auc' metric of each run is kept (a bucketed table keyed
+    by run); each micro-batch re-ranks only the experiments whose runs it
+    touched and replaces their rankings (a bucketed table keyed by
+    experiment).  Both merges are idempotent, so a replayed batch changes
+    nothing."""
+    aucs = BucketedTable(spark, f"{root}/latest_auc", "run_uuid", METRICS_SCHEMA)
+    ranks = BucketedTable(spark, f"{root}/ranking", "experiment_id", RANK_SCHEMA)
+    metric_cols = [c.split()[0] for c in METRICS_SCHEMA.split(", ")]
+
+    def keep_latest(old: DataFrame, new: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*metric_cols),
+                          F.struct("logged_at", "step", F.when(F.col("is_nan"), F.lit(
+                              float("nan"))).otherwise(F.col("value"))))
+        return (old.unionByName(new).groupBy("run_uuid", "key").agg(latest.alias("_m"))
+                .select("_m.*"))
+
+    def replace(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.join(new.select("experiment_id").distinct(), "experiment_id",
+                        "left_anti").unionByName(new)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if not metrics.write(batch.select(*[c.split()[0] for c in METRICS_SCHEMA.split(", ")]),
-                             epoch):
-            return
-        touched = (batch.where(F.col("key") == F.lit("auc")).select("run_uuid").distinct()
-                   .join(runs.select("run_uuid", "experiment_id"), "run_uuid")
+        logged = batch.where(F.col("key") == F.lit("auc")).select(*metric_cols)
+        touched_runs = logged.select("run_uuid").distinct()
+        aucs.merge(logged, keep_latest, touched_keys=touched_runs)
+        touched = (touched_runs.join(runs.select("run_uuid", "experiment_id"), "run_uuid")
                    .select("experiment_id").distinct())
-        ranking = compare_runs_frame(runs.join(touched, "experiment_id", "left_semi"),
-                                     experiments, params, metrics.read(METRICS_SCHEMA))
-        ranks.write(ranking.withColumn("epoch", F.lit(epoch)), epoch)
+        members = runs.join(touched, "experiment_id", "left_semi")
+        ranking = compare_runs_frame(members, experiments, params,
+                                     aucs.rows_for(members.select("run_uuid")))
+        ranks.merge(ranking, replace, touched_keys=touched)
 
     _run(stream, handle, f"{root}/checkpoint")
-    all_ranks = ranks.read(rank_schema)
-    latest = all_ranks.groupBy("experiment_id").agg(F.max("epoch").alias("epoch"))
-    return all_ranks.join(latest, ["experiment_id", "epoch"]).drop("epoch")
+    return ranks.current()
 
 
 # Jobs over a folder of tables -------------------------------------------------

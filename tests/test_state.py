@@ -81,3 +81,15 @@ def test_streamed_scoring_over_many_batches_equals_batch(spark, odd, tmp_path):
         current.select("person_id", "loaded_at"), "person_id")), ["person_id", "loaded_at"]))
     cols = ["person_id", "loaded_at", "raw_0", "raw_1", "probability_1", "prediction"]
     assert sorted_rows(streamed.select(*cols)) == sorted_rows(batch.select(*cols))
+
+
+def test_streamed_leaderboard_over_many_batches_equals_batch(spark, sf001, tmp_path):
+    from tabml.plans import tracking
+    from tabml.sources.tables import read_table
+    split_table(spark, sf001, "run_metrics", str(tmp_path), 4)
+    stream = jobs.table_stream(spark, str(tmp_path), "run_metrics", max_files=1)
+    streamed = jobs.leaderboard_stream(
+        spark, stream, read_table(spark, sf001, "tracked_runs"),
+        read_table(spark, sf001, "experiment_dirs"), read_table(spark, sf001, "run_params"),
+        new_folder(spark, "test_stream"))
+    assert sorted_rows(streamed) == sorted_rows(tracking.compare_runs(spark, sf001))
