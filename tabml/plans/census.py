@@ -27,6 +27,7 @@ class BucketedTable:
     Rows are spread over ``buckets`` by a hash of ``key``; a merge reads and
     rewrites only the buckets its rows touch.  Layout under ``root``:
 
+    * ``layout/`` - the bucket count, fixed at creation;
     * ``snapshots/<id>/bucket=<b>/`` - merged versions of touched buckets;
     * ``manifest/`` - append-only (bucket, path, seq); the current version
       of a bucket is its entry with the greatest seq;
@@ -39,12 +40,27 @@ class BucketedTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str | list[str], schema: str,
-                 buckets: int = 64):
+                 buckets: int | None = None):
         self.spark, self.root = spark, root.rstrip("/")
         self.key = [key] if isinstance(key, str) else list(key)
-        self.schema, self.buckets = schema, buckets
+        self.schema = schema
         self.log_path = f"{self.root}/applied"
         self.manifest_path = f"{self.root}/manifest"
+        self.buckets = self._layout(buckets)
+
+    def _layout(self, buckets: int | None) -> int:
+        """The table's bucket count, fixed when the table is first opened
+        (default: the session's shuffle partitions) and stored with it, so
+        the hash of a key always names the same bucket."""
+        path = f"{self.root}/layout"
+        stored = self._read(path, "buckets int")
+        if stored is not None:
+            row = stored.first()
+            if row is not None:
+                return row["buckets"]
+        n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.spark.createDataFrame([(n,)], "buckets int").write.mode("append").parquet(path)
+        return n
 
     def _read(self, path: str, schema: str) -> DataFrame | None:
         try:
@@ -121,7 +137,7 @@ class CurrentStateTable(BucketedTable):
     version winning (see ``current_rows``), kept in hash buckets of
     person_id so a merge rewrites only the buckets its batches touch."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         super().__init__(spark, root, "person_id", read_schema(RECORD_COLUMNS), buckets)
 
     def merge(self, rows: DataFrame, combine=None, touched_keys=None) -> None:
