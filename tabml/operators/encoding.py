@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,11 +49,16 @@ INCOME_SPEC = FeatureSpec(
 )
 
 
-def encoder_pipeline(spec: FeatureSpec = INCOME_SPEC) -> Pipeline:
-    """Unfitted encoder stages: indexer, one-hot encoder, assembler."""
+def encoder_pipeline(spec: FeatureSpec = INCOME_SPEC, handle_invalid: str = "skip") -> Pipeline:
+    """Unfitted encoder stages: indexer, one-hot encoder, assembler.
+
+    ``handle_invalid`` decides what happens to a null or unseen category:
+    ``skip`` drops the row (the default: such rows cannot be encoded),
+    ``error`` fails the job, ``keep`` gives it an extra index whose one-hot
+    block is all zeros."""
     cats = list(spec.categorical)
     indexer = StringIndexer(inputCols=cats, outputCols=[spec.index_col(c) for c in cats],
-                            handleInvalid="skip", stringOrderType="frequencyDesc")
+                            handleInvalid=handle_invalid, stringOrderType="frequencyDesc")
     onehot = OneHotEncoder(inputCols=[spec.index_col(c) for c in cats],
                            outputCols=[spec.vector_col(c) for c in cats], dropLast=True)
     assembler = VectorAssembler(inputCols=[spec.vector_col(c) for c in cats] + list(spec.numeric),
@@ -61,9 +66,21 @@ def encoder_pipeline(spec: FeatureSpec = INCOME_SPEC) -> Pipeline:
     return Pipeline(stages=[indexer, onehot, assembler])
 
 
-def fit_encoders(train: DataFrame, spec: FeatureSpec = INCOME_SPEC) -> PipelineModel:
+def fit_encoders(train: DataFrame, spec: FeatureSpec = INCOME_SPEC,
+                 handle_invalid: str = "skip") -> PipelineModel:
     """Fit the encoders on training rows (one pass for all categoricals)."""
-    return encoder_pipeline(spec).fit(train)
+    return encoder_pipeline(spec, handle_invalid).fit(train)
+
+
+def label_indexer(label_text: str, positive: str, negative: str,
+                  output: str = "label") -> StringIndexerModel:
+    """Map a two-valued text label to 0.0 / 1.0 with a fixed positive class.
+
+    A frequency-ordered indexer makes the rarer value 1.0, which can flip
+    between samples; fixing the order keeps the positive class stable.
+    Other values (and nulls) are rejected."""
+    return StringIndexerModel.from_labels([negative, positive], inputCol=label_text,
+                                          outputCol=output, handleInvalid="error")
 
 
 def stack_categories(df: DataFrame, spec: FeatureSpec = INCOME_SPEC,
@@ -119,9 +136,12 @@ def slot_layout_from_model(encoders: PipelineModel, spec: FeatureSpec = INCOME_S
     is model-sized, not data-sized.
     """
     indexer = encoders.stages[0]
+    # With "keep" the extra index for unseen values is the dropped last one,
+    # so every training category has a slot.
+    keep = indexer.getOrDefault("handleInvalid") == "keep"
     out, slot = [], 0
     for feature, labels in zip(spec.categorical, indexer.labelsArray):
-        for category in labels[:-1]:
+        for category in (labels if keep else labels[:-1]):
             out.append((slot, feature, category))
             slot += 1
     for feature in spec.numeric:

@@ -39,3 +39,14 @@ def split_counts(df: DataFrame, label: str = "label") -> DataFrame:
              .select("split", F.lit(None).cast("int").alias("fold"), "rows", "positives"))
     folds = per_fold.where(F.col("fold").isNotNull())
     return whole.unionByName(folds)
+
+
+def random_split(df: DataFrame, weights: tuple[float, float] = (0.7, 0.3),
+                 seed: int = 100) -> tuple[DataFrame, DataFrame]:
+    """(train, test) for a table without a row key.
+
+    ``randomSplit`` samples each partition after a local sort, so the same
+    seed gives the same rows only on the same partitioning; prefer
+    :func:`with_split` whenever a key exists."""
+    train, test = df.randomSplit(list(weights), seed=seed)
+    return train, test

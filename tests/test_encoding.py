@@ -38,3 +38,27 @@ def test_split_is_disjoint_complete_and_layout_free(spark):
     counts = {(r["split"], r["fold"]): r["rows"] for r in split_counts(with_split(df)).collect()}
     assert counts[("train", None)] == sum(counts[("train", f)] for f in range(3))
     assert counts[("train", None)] + counts[("test", None)] == 5000
+
+
+def test_label_indexer_fixes_the_positive_class(spark):
+    from tabml.operators.encoding import label_indexer
+    df = spark.createDataFrame([(">50K",), ("<=50K",), ("<=50K",)], "t string")
+    got = [r["label"] for r in label_indexer("t", ">50K", "<=50K").transform(df).collect()]
+    assert got == [1.0, 0.0, 0.0]
+
+
+def test_keep_gives_unseen_categories_an_empty_block(spark):
+    df = spark.createDataFrame([(1, "a", 0.0, 1.0), (2, "b", 1.0, 2.0), (3, "a", 0.0, 3.0)],
+                               "id int, x string, label double, n double")
+    enc = fit_encoders(df, SPEC, handle_invalid="keep")
+    new = spark.createDataFrame([(9, "z", 0.0, 5.0)], "id int, x string, label double, n double")
+    vec = enc.transform(new).select(vector_to_array("features").alias("v")).first()["v"]
+    assert vec == [0.0, 0.0, 5.0]
+
+
+def test_random_split_covers_every_row(spark):
+    from tabml.operators.sampling import random_split
+    df = spark.range(1000)
+    train, test = random_split(df)
+    assert train.count() + test.count() == 1000
+    assert train.join(test, "id").count() == 0
