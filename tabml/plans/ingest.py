@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabml.operators.models import persisted
 from tabml.session import new_folder
-from tabml.sources.csv_lines import (lenient_rows, register_table, validated_rows,
-                                     write_lines_as_files)
+from tabml.sources.csv_lines import (lenient_rows, outputs_of_checked, register_table,
+                                     validated_lines, write_lines_as_files)
 from tabml.sources.tables import CENSUS_LINES, read_table
 
 USED_COLUMNS = ["income", "age", "fnlwgt", "education_num", "capital_gain", "capital_loss",
@@ -20,12 +21,14 @@ def ingest_exports(spark: SparkSession, lines: DataFrame, folder: str) -> dict[s
 
     Returns the paths written under ``folder``.
     """
-    good, quarantine, counts = validated_rows(lines)
     paths = {"rows": f"{folder}/rows", "quarantine": f"{folder}/quarantine",
              "counts": f"{folder}/line_counts"}
-    good.write.parquet(paths["rows"])
-    quarantine.write.parquet(paths["quarantine"])
-    counts.write.parquet(paths["counts"])
+    # The three outputs read the same checked lines; keep them for the writes.
+    with persisted(validated_lines(lines)) as checked:
+        good, quarantine, counts = outputs_of_checked(checked)
+        good.write.parquet(paths["rows"])
+        quarantine.write.parquet(paths["quarantine"])
+        counts.write.parquet(paths["counts"])
     return paths
 
 

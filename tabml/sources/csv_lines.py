@@ -122,7 +122,11 @@ def typed_from_validated(checked: DataFrame) -> DataFrame:
 
 def validated_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(typed rows, quarantined lines, per-file line counts)."""
-    checked = validated_lines(lines)
+    return outputs_of_checked(validated_lines(lines))
+
+
+def outputs_of_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(typed rows, quarantined lines, per-file line counts) of checked lines."""
     good = typed_from_validated(checked)
     quarantine = (checked.where(F.col("reason").isNotNull())
                   .select("file_id", "line_no", F.col("line").alias("text"), "reason"))
