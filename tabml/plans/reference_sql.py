@@ -854,12 +854,20 @@ _SMOOTHINGS = ["0", "0.5", "1", "2", "5", "10", "20"]
 
 def _fold_naive_bayes(f: int) -> str:
     """CTEs scoring fold ``f`` of the training rows with Naive Bayes fitted
-    in closed form on the other folds, for every smoothing of the grid.
-    Raw scores are rounded to 1e-6 so rows with equal feature vectors tie
-    whatever order the sums were taken in."""
+    in closed form on the other folds, for every smoothing of the grid."""
+    return _naive_bayes_fit_score(str(f), f"SELECT * FROM train WHERE fold <> {f}",
+                                  f"SELECT * FROM train WHERE fold = {f}")
+
+
+def _naive_bayes_fit_score(f: str, train_sql: str, valid_sql: str) -> str:
+    """CTEs (suffix ``f``) fitting Naive Bayes in closed form on
+    ``train_sql`` and scoring the encodable rows of ``valid_sql`` for every
+    smoothing of ``grid``; ``auc<f>`` holds (lam, fold, auc).  Raw scores
+    are rounded to 1e-6 so rows with equal feature vectors tie whatever
+    order the sums were taken in."""
     return f"""
-tr{f} AS (SELECT * FROM train WHERE fold <> {f}),
-va{f} AS (SELECT * FROM train WHERE fold = {f}),
+tr{f} AS ({train_sql}),
+va{f} AS ({valid_sql}),
 trc{f} AS (
   SELECT 'workclass' AS feature, workclass AS category, label FROM tr{f}
   UNION ALL SELECT 'education', education, label FROM tr{f}
@@ -952,7 +960,7 @@ ranks{f} AS (
   FROM scored{f}
 ),
 auc{f} AS (
-  SELECT lam, {f} AS fold,
+  SELECT lam, '{f}' AS fold,
          CASE WHEN COUNT(*) FILTER (WHERE label = 1.0) = 0
                 OR COUNT(*) FILTER (WHERE label = 0.0) = 0 THEN NULL
               ELSE (SUM(mid_rank) FILTER (WHERE label = 1.0)
@@ -973,7 +981,31 @@ SELECT CAST(g.candidate AS INTEGER) AS candidate, CAST(f.fold AS INTEGER) AS fol
        MAP {'smoothing': g.text} AS params, a.auc
 FROM grid g CROSS JOIN (VALUES (0), (1), (2)) AS f(fold)
 LEFT JOIN (SELECT * FROM auc0 UNION ALL SELECT * FROM auc1 UNION ALL SELECT * FROM auc2) a
-  ON a.lam = g.lam AND a.fold = f.fold""")
+  ON a.lam = g.lam AND a.fold = CAST(f.fold AS VARCHAR)""")
+
+# The Naive Bayes income experiment without its generated run id: the grid
+# winner (best mean fold AUC, first on ties, a null fold cannot win) is
+# refitted on all training rows and scored on the encodable test rows.
+INCOME_EXPERIMENT_NAIVE_BAYES_SQL = (
+    "WITH " + _MODEL + ",\ngrid AS (SELECT * FROM (VALUES "
+    + ", ".join(f"({i}, '{v}', {v}::DOUBLE)" for i, v in enumerate(_SMOOTHINGS))
+    + ") AS g(candidate, text, lam)),"
+    + ",".join(_fold_naive_bayes(f) for f in range(3)) + ","
+    + _naive_bayes_fit_score("t", "SELECT * FROM train",
+                             "SELECT * FROM model_split WHERE split = 'test'") + """,
+folds AS (SELECT * FROM auc0 UNION ALL SELECT * FROM auc1 UNION ALL SELECT * FROM auc2),
+means AS (
+  SELECT g.candidate, g.text, g.lam, AVG(a.auc) AS mean_auc, COUNT(a.auc) AS n
+  FROM grid g LEFT JOIN folds a ON a.lam = g.lam GROUP BY g.candidate, g.text, g.lam
+),
+winner AS (
+  SELECT arg_max(candidate, (mean_auc, -candidate)) AS candidate
+  FROM means WHERE n = 3 AND NOT isnan(mean_auc)
+)
+SELECT 'Naive Bayes' AS algorithm, (SELECT COUNT(*) FROM train) AS n_train,
+       (SELECT COUNT(*) FROM enct) AS n_test, MAP {'smoothing': m.text} AS best_params,
+       m.mean_auc AS cv_auc, a.auc
+FROM winner w JOIN means m USING (candidate) JOIN auct a ON a.lam = m.lam""")
 
 REFERENCE_SQL = {
     "extract_scores": EXTRACT_SCORES_SQL,

@@ -159,3 +159,16 @@ def test_random_forest_experiment_quality(spark, sf001):
     root = res["model_path"].rsplit("/models/", 1)[0]
     trials = spark.read.parquet(experiments.ResultStore(spark, root).path("cv_trials"))
     assert trials.count() == 36
+
+
+def test_naive_bayes_experiment_matches_closed_form_sql(spark, sf001):
+    from compare import duckdb_rows
+    from tabml.plans.reference_sql import INCOME_EXPERIMENT_NAIVE_BAYES_SQL
+    got = experiments.income_experiment_naive_bayes(spark, sf001).first()
+    cols, rows = duckdb_rows(sf001, INCOME_EXPERIMENT_NAIVE_BAYES_SQL)
+    exp = dict(zip(cols, rows[0]))
+    assert (got["algorithm"], got["n_train"], got["n_test"]) == \
+        (exp["algorithm"], exp["n_train"], exp["n_test"])
+    assert got["best_params"] == dict(exp["best_params"])
+    assert got["cv_auc"] == pytest.approx(exp["cv_auc"], rel=1e-9)
+    assert got["auc"] == pytest.approx(exp["auc"], rel=1e-9)
