@@ -121,14 +121,21 @@ def auc_by_segment_frame(scored: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def auc_raw_vs_probability_frame(scored: DataFrame, runs: DataFrame) -> DataFrame:
+    """Both AUCs of each run over the same rows, from one scan: the raw and
+    the probability score are stacked as (run, kind, score) groups."""
     rows = evaluation_rows(scored).where(is_finite("probability_1"))
-    raw = roc.auc(rows, RUN, score="score").select(
-        "run_uuid", (F.col("positives") + F.col("negatives")).alias("rows"),
-        F.col("auc").alias("auc_raw"))
-    prob = roc.auc(rows, RUN, score="probability_1").select(
-        "run_uuid", F.col("auc").alias("auc_probability"))
+    stacked = rows.select("run_uuid", "label", F.explode(F.array(
+        F.struct(F.lit("raw").alias("kind"), F.col("score").alias("value")),
+        F.struct(F.lit("probability").alias("kind"), F.col("probability_1").alias("value")),
+    )).alias("s")).select("run_uuid", "label", "s.kind", F.col("s.value").alias("score"))
+    both = roc.auc(stacked, ["run_uuid", "kind"])
+    per_run = both.groupBy("run_uuid").agg(
+        F.max(F.when(F.col("kind") == "raw", F.col("positives") + F.col("negatives")))
+        .alias("rows"),
+        F.max(F.when(F.col("kind") == "raw", F.col("auc"))).alias("auc_raw"),
+        F.max(F.when(F.col("kind") == "probability", F.col("auc"))).alias("auc_probability"))
     names = runs.select("run_uuid", "run_name")
-    return (raw.join(prob, "run_uuid").join(names, "run_uuid", "left")
+    return (per_run.join(names, "run_uuid", "left")
             .select("run_uuid", "run_name", "rows", "auc_raw", "auc_probability",
                     (F.col("auc_probability") - F.col("auc_raw")).alias("gap")))
 
