@@ -25,7 +25,9 @@ class BucketedTable:
     """A keyed table kept as hash buckets, merged bucket by bucket.
 
     Rows are spread over ``buckets`` by a hash of ``key``; a merge reads and
-    rewrites only the buckets its rows touch.  Layout under ``root``:
+    rewrites only the buckets its rows touch.  Tables with many rows per key
+    set ``spread`` so each bucket is written by that many tasks.  Layout
+    under ``root``:
 
     * ``layout/`` - the bucket count, fixed at creation;
     * ``snapshots/<id>/bucket=<b>/`` - merged versions of touched buckets;
@@ -40,10 +42,10 @@ class BucketedTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str | list[str], schema: str,
-                 buckets: int | None = None):
+                 buckets: int | None = None, spread: int = 1):
         self.spark, self.root = spark, root.rstrip("/")
         self.key = [key] if isinstance(key, str) else list(key)
-        self.schema = schema
+        self.schema, self.spread = schema, spread
         self.log_path = f"{self.root}/applied"
         self.manifest_path = f"{self.root}/manifest"
         self.buckets = self._layout(buckets)
@@ -119,7 +121,13 @@ class BucketedTable:
                else self.spark.createDataFrame([], self.schema))
         merged = combine(old, rows).withColumn("bucket", self.bucket_of())
         target = f"{self.root}/snapshots/{uuid.uuid4().hex}"
-        merged.repartition("bucket").write.partitionBy("bucket").parquet(target)
+        # One write task per bucket, or ``spread`` tasks per bucket for tables
+        # with many rows per key, so a hot key does not fill one task.
+        parts = [F.col("bucket")]
+        if self.spread > 1:
+            parts.append(F.pmod(F.xxhash64(*[F.col(c) for c in merged.columns]),
+                                F.lit(self.spread)))
+        merged.repartition(*parts).write.partitionBy("bucket").parquet(target)
         entries = [(b, f"{target}/bucket={b}", seq) for b in touched]
         self.spark.createDataFrame(entries, "bucket int, path string, seq int").write.mode(
             "append").parquet(self.manifest_path)

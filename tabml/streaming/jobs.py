@@ -111,7 +111,7 @@ def daily_auc_stream(spark: SparkSession, stream: DataFrame, root: str,
     as "60 days" bounds the state but ignores rows arriving later than that.
     """
     keys = ["run_uuid", "day"]
-    hist_table = BucketedTable(spark, f"{root}/histogram", keys, HIST_SCHEMA)
+    hist_table = BucketedTable(spark, f"{root}/histogram", keys, HIST_SCHEMA, spread=8)
     auc_table = BucketedTable(spark, f"{root}/daily_auc", keys, DAILY_AUC_SCHEMA)
     distinct = _late_bound(stream, watermark).dropDuplicates()
 
