@@ -102,3 +102,15 @@ def test_binned_auc_is_close_to_exact(spark):
     exact = roc.auc_from_histogram(hist, ["g"]).collect()[0]["auc"]
     binned = roc.binned_auc(hist, ["g"], bins=1000).collect()[0]["auc"]
     assert binned == pytest.approx(exact, rel=0.01)
+
+
+def test_empty_input_gives_no_rows(spark):
+    empty = spark.createDataFrame([], "g string, score double, label double")
+    assert roc.auc(empty, ["g"]).count() == 0
+    assert roc.roc_points(roc.score_histogram(empty, ["g"]), ["g"]).count() == 0
+
+
+def test_other_label_values_count_as_neither_class(spark):
+    rows = [(0.9, 1.0), (0.1, 0.0), (0.5, 2.0)]
+    res = roc.auc(frame(spark, rows), ["g"]).collect()[0]
+    assert (res["positives"], res["negatives"], res["auc"]) == (1, 1, 1.0)

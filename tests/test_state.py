@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from compare import assert_same_rows
 from tabml.operators.models import (NAIVE_BAYES, fit_layout, full_pipeline, save_model,
                                     score_columns)
 from tabml.plans import scoring
-from tabml.plans.census import CurrentStateTable, census_rows, modelling_rows
+from tabml.plans.census import CurrentStateTable, census_rows, modelling_rows, read_schema
 from tabml.plans.scoring_census import nb_prediction, scorable_rows
 from tabml.plans.reference_sql import CENSUS_INCREMENTAL_UPSERT_SQL, DAILY_AUC_PER_RUN_SQL
 from tabml.session import new_folder
-from tabml.sources.census import current_rows
+from tabml.sources.census import RECORD_COLUMNS, current_rows
 from tabml.streaming import jobs
 
 
@@ -93,3 +94,18 @@ def test_streamed_leaderboard_over_many_batches_equals_batch(spark, sf001, tmp_p
         read_table(spark, sf001, "experiment_dirs"), read_table(spark, sf001, "run_params"),
         new_folder(spark, "test_stream"))
     assert sorted_rows(streamed) == sorted_rows(tracking.compare_runs(spark, sf001))
+
+
+def test_same_instant_versions_prefer_more_hours_then_income(spark):
+    t = dt.datetime(2025, 1, 1)
+    base = dict.fromkeys(RECORD_COLUMNS)
+    rows = []
+    # Made-up versions of one person, all loaded at the same instant.
+    for hours, income in [(40.0, " <=50K"), (45.0, None), (45.0, " >50K"), (None, "z")]:
+        r = dict(base, person_id=1, batch_id=7, loaded_at=t, hours_per_week=hours,
+                 income=income)
+        rows.append(tuple(r[c] for c in RECORD_COLUMNS))
+    df = spark.createDataFrame(rows * 2, read_schema(RECORD_COLUMNS))
+    got = current_rows(df).collect()
+    assert len(got) == 1
+    assert (got[0]["hours_per_week"], got[0]["income"]) == (45.0, " >50K")
