@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.operators.encoding import INCOME_SPEC, FeatureSpec, encoder_pipeline
+from tabml.session import task_cap
 
 LOGISTIC_REGRESSION = "Logistic Regression"
 DECISION_TREE = "Decision Tree"
@@ -55,12 +56,14 @@ ROWS_PER_FIT_PARTITION = 100_000
 
 
 def fit_partitions(df: DataFrame) -> int:
-    """Partitions for a fit input: about 100k rows each, at least one.
+    """Partitions for a fit input: about 100k rows each, at least one, and
+    at most a few waves of tasks over the cluster.
 
     MLlib learners run one Spark job per iteration or tree level, so on a
     small input every extra partition is pure task overhead, while a large
-    input still spreads over as many tasks as it needs."""
-    return max(1, -(-df.count() // ROWS_PER_FIT_PARTITION))
+    input still spreads over the whole cluster."""
+    wanted = max(1, -(-df.count() // ROWS_PER_FIT_PARTITION))
+    return min(wanted, task_cap(df.sparkSession))
 
 
 def fit_layout(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:

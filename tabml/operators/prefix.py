@@ -16,7 +16,8 @@ experiment) holds a large share of the table.  This operator instead
 When the input has at most ``SMALL_SCAN_ROWS`` rows no group can
 overload a task, and a plain window does the same work with fewer jobs;
 the row count that decides this also sizes the blocks (about
-``ROWS_PER_BLOCK`` rows each) when the input is larger.
+``ROWS_PER_BLOCK`` rows each, at most a few waves of tasks over the cluster)
+when the input is larger.
 
 Every step is a built-in DataFrame operation, so it stays in whole-stage
 codegen.  The block of a row must be the same in the offsets and in the
@@ -33,6 +34,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabml.session import task_cap
+
 BLOCK = "_scan_block"
 SMALL_SCAN_ROWS = 2_000_000
 ROWS_PER_BLOCK = 1_000_000
@@ -65,8 +68,8 @@ def segmented_scan(df: DataFrame, keys: Sequence[str],
         rows = df.count()
         if rows <= SMALL_SCAN_ROWS:
             return _window_scan(df, keys, order, sums, leads)
-        n = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                -(-rows // ROWS_PER_BLOCK))
+        n = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                    -(-rows // ROWS_PER_BLOCK)), task_cap(spark))
     sort_cols = [F.col(k).asc() for k in keys] + _sort_columns(order)
     ranged = (df.repartitionByRange(n, *sort_cols)
               .withColumn(BLOCK, F.spark_partition_id())
