@@ -1,18 +1,17 @@
 """Structured Streaming versions of the monitoring and serving jobs.
 
 Each job reads a table folder as a file stream, processes micro-batches
-with ``foreachBatch`` and keeps its results in Parquet folders under a
-fresh work folder.  A micro-batch result is written to a folder of its own
-and then committed in a small epoch log; a batch that is replayed after a
-failure finds its epoch committed and does nothing, so every micro-batch
-counts exactly once.  ``trigger(availableNow=True)`` processes what is in
-the folder and stops, which is also how the jobs run on a schedule.
+with ``foreachBatch`` and keeps its results in bucketed keyed tables
+(``tabml.plans.census.BucketedTable``) under a fresh work folder.  Every
+merge is idempotent - it recomputes the touched keys from their stored
+state and the batch - so a micro-batch replayed after a failure changes
+nothing, and a batch rewrites only the buckets it touched.
+``trigger(availableNow=True)`` processes what is in the folder and stops,
+which is also how the jobs run on a schedule.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,43 +29,6 @@ from tabml.sources.census import RECORD_COLUMNS
 from tabml.sources.tables import (CENSUS_RECORDS, EXPERIMENT_DIRS, RUN_METRICS, RUN_PARAMS,
                                   SCORED_ROWS, TRACKED_RUNS, as_instants, read_table)
 
-COMMITS_SCHEMA = "epoch bigint, path string"
-
-
-class EpochTable:
-    """Append-only results, one committed folder per micro-batch epoch."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.log = f"{self.root}/commits"
-
-    def commits(self) -> dict[int, str]:
-        try:
-            rows = self.spark.read.schema(COMMITS_SCHEMA).parquet(self.log).collect()
-        except Exception:  # no epoch committed yet
-            return {}
-        out: dict[int, str] = {}
-        for r in sorted(rows, key=lambda r: (r["epoch"], r["path"])):
-            out.setdefault(r["epoch"], r["path"])
-        return out
-
-    def write(self, df: DataFrame, epoch: int) -> bool:
-        """Write ``df`` for ``epoch`` unless that epoch is already committed."""
-        if epoch in self.commits():
-            return False
-        path = f"{self.root}/data/epoch={epoch}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        self.spark.createDataFrame([(epoch, path)], COMMITS_SCHEMA).write.mode("append").parquet(
-            self.log)
-        return True
-
-    def read(self, schema: str) -> DataFrame:
-        paths = [p for _, p in sorted(self.commits().items())]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None):
     """A file stream over one named table (a file or a folder of files)."""
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
@@ -136,34 +98,41 @@ def daily_auc_stream(spark: SparkSession, stream: DataFrame, root: str,
     return auc_table.current()
 
 
+HOURLY_SCHEMA = ("run_uuid string, hour timestamp, predictions bigint, "
+                 "predicted_positives bigint, mean_probability double")
+
+
 def prediction_counts_stream(spark: SparkSession, stream: DataFrame, root: str,
                              watermark: str | None = None) -> DataFrame:
     """Predictions, predicted positives and mean probability per run and
-    hour, updated as rows arrive.  Late rows update their hour; with a
+    hour, updated as rows arrive.
+
+    The streaming aggregation emits the hours a micro-batch changed (update
+    mode); they replace their previous values in a bucketed table keyed by
+    (run, hour), an idempotent merge.  Late rows update their hour; with a
     ``watermark`` the state of old hours is dropped and later rows for them
     are ignored."""
-    table = EpochTable(spark, f"{root}/hourly")
+    keys = ["run_uuid", "hour"]
+    table = BucketedTable(spark, f"{root}/hourly", keys, HOURLY_SCHEMA)
     agg = (_late_bound(stream, watermark)
            .groupBy("run_uuid", F.window("scored_at", "1 hour").alias("w"))
            .agg(F.count(F.lit(1)).alias("predictions"),
                 F.sum((F.col("prediction") == 1.0).cast("long")).alias("predicted_positives"),
                 F.avg(element("probability", 1)).alias("mean_probability")))
 
+    def replace(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.join(new.select(*keys), keys, "left_anti").unionByName(new)
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        table.write(batch.select("run_uuid", F.col("w.start").alias("hour"), "predictions",
-                                 "predicted_positives", "mean_probability",
-                                 F.lit(epoch).alias("epoch")), epoch)
+        changed = batch.select("run_uuid", F.col("w.start").alias("hour"), "predictions",
+                               "predicted_positives", "mean_probability")
+        table.merge(changed, replace)
 
     query = (agg.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    res = table.read("run_uuid string, hour timestamp, predictions bigint, "
-                     "predicted_positives bigint, mean_probability double, epoch bigint")
-    latest = F.max_by(F.struct("predictions", "predicted_positives", "mean_probability"), "epoch")
-    return (res.groupBy("run_uuid", "hour").agg(latest.alias("_r"))
-            .select("run_uuid", "hour", "_r.predictions", "_r.predicted_positives",
-                    "_r.mean_probability"))
+    return table.current()
 
 
 def census_upsert_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
