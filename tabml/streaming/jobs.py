@@ -2,7 +2,7 @@
 
 Each job reads a table folder as a file stream, processes micro-batches
 with ``foreachBatch`` and keeps its results in bucketed keyed tables
-(``tabml.plans.census.BucketedTable``) under a fresh work folder.  Every
+(``tabml.operators.bucketed.BucketedTable``) under a fresh work folder.  Every
 merge is idempotent - it recomputes the touched keys from their stored
 state and the batch - so a micro-batch replayed after a failure changes
 nothing, and a batch rewrites only the buckets it touched.
@@ -21,7 +21,8 @@ from tabml.operators.encoding import INCOME_SPEC
 from tabml.operators.models import (NAIVE_BAYES, fit_layout, full_pipeline, load_model,
                                     save_model, score_columns)
 from tabml.operators.sampling import TRAIN
-from tabml.plans.census import BucketedTable, CurrentStateTable, modelling_rows
+from tabml.operators.bucketed import BucketedTable
+from tabml.plans.census import CurrentStateTable, modelling_rows
 from tabml.plans.scoring_census import nb_prediction, scorable_rows
 from tabml.plans.tracking import compare_runs_frame
 from tabml.session import new_folder
