@@ -116,13 +116,17 @@ def save_model(model: PipelineModel, path: str) -> str:
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """Read a saved pipeline, refusing a folder with a damaged stage file.
 
-    Every stage metadata file must be a JSON object naming its class; the
-    check reads the small metadata files with Spark before loading.
+    The pipeline's and every stage's metadata file must be a JSON object
+    naming its class; the check reads these small files before loading.
     """
-    meta = spark.read.text(f"{path}/stages/*/metadata/part-*", wholetext=True)
-    bad = meta.where(F.json_object_keys("value").isNull()
-                     | F.get_json_object("value", "$.class").isNull())
-    if not bad.isEmpty():
+    try:
+        meta = spark.read.text([f"{path}/metadata/part-*", f"{path}/stages/*/metadata/part-*"],
+                               wholetext=True)
+        damaged = not meta.where(F.json_object_keys("value").isNull()
+                                 | F.get_json_object("value", "$.class").isNull()).isEmpty()
+    except Exception as err:  # missing or unreadable metadata (e.g. a failed checksum)
+        raise ValueError(f"damaged or incomplete model folder {path}") from err
+    if damaged:
         raise ValueError(f"damaged stage metadata under {path}")
     return PipelineModel.load(path)
 

@@ -172,3 +172,17 @@ def test_naive_bayes_experiment_matches_closed_form_sql(spark, sf001):
     assert got["best_params"] == dict(exp["best_params"])
     assert got["cv_auc"] == pytest.approx(exp["cv_auc"], rel=1e-9)
     assert got["auc"] == pytest.approx(exp["auc"], rel=1e-9)
+
+
+def test_damaged_pipeline_metadata_is_refused(spark, sf001, tmp_path):
+    rows = modelling_rows(spark, sf001)
+    model = training.full_pipeline(NAIVE_BAYES, {"smoothing": "1"}).fit(
+        rows.where(F.col("split") == "train"))
+    path = str(tmp_path / "model")
+    model.write().save(path)
+    assert load_model(spark, path) is not None
+    meta = next((tmp_path / "model" / "metadata").glob("part-*"))
+    # Made-up damage: the pipeline's own metadata file is cut short.
+    meta.write_text(meta.read_text()[:40])
+    with pytest.raises(ValueError):
+        load_model(spark, path)
