@@ -22,6 +22,8 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel,
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabml.operators.prefix import rank_within
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -96,9 +98,10 @@ def category_index(train: DataFrame, spec: FeatureSpec = INCOME_SPEC) -> DataFra
     feature, ties by code-point order of the text (as the indexer orders)."""
     counts = (stack_categories(train, spec).where(F.col("category").isNotNull())
               .groupBy("feature", "category").agg(F.count(F.lit(1)).alias("rows")))
-    # One partition per feature, holding that feature's vocabulary only.
-    w = Window.partitionBy("feature").orderBy(F.col("rows").desc(), F.col("category").asc())
-    return counts.withColumn("index", (F.row_number().over(w) - 1).cast("int"))
+    # A vocabulary of dirty text can grow with the data, so the ranking uses
+    # the size-checked scan rather than one window task per feature.
+    ranked = rank_within(counts, ["feature"], [("rows", False), ("category", True)], "index")
+    return ranked.withColumn("index", (F.col("index") - 1).cast("int"))
 
 
 def slot_layout_from_index(index: DataFrame, spec: FeatureSpec = INCOME_SPEC) -> DataFrame:

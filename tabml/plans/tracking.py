@@ -7,7 +7,7 @@ metrics and tags, and the metadata file of every saved pipeline stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import decimal_or_null, ms_to_timestamp
@@ -179,10 +179,9 @@ def write_runs_table(spark: SparkSession, table: DataFrame, folder: str | None =
 
 def cv_trials_frame(runs, params, metrics) -> DataFrame:
     cands = candidate_runs(runs).select("run_uuid", "parent_run_uuid", "start_time")
-    # Candidates of one tuning run are bounded by its grid, so a window per
-    # parent run stays small.
-    w = Window.partitionBy("parent_run_uuid").orderBy("start_time", "run_uuid")
-    indexed = cands.withColumn("candidate", (F.row_number().over(w) - 1).cast("int"))
+    indexed = rank_within(cands, ["parent_run_uuid"], [("start_time", True), ("run_uuid", True)],
+                          "candidate")
+    indexed = indexed.withColumn("candidate", (F.col("candidate") - 1).cast("int"))
     value = F.when(F.col("is_nan"), F.lit(float("nan"))).otherwise(F.col("value"))
     folds = (metrics.where(F.col("key") == F.lit("areaUnderROC"))
              .groupBy("run_uuid", "step")
