@@ -13,9 +13,9 @@ experiment) holds a large share of the table.  This operator instead
 3. turns those slice rows into exclusive offsets with a small window;
 4. joins the offsets back and finishes the scan inside each slice.
 
-When the input has at most ``SMALL_SCAN_ROWS`` rows no group can
-overload a task, and a plain window does the same work with fewer jobs;
-the row count that decides this also sizes the blocks (about
+The input is checkpointed once and counted: when it has at most
+``SMALL_SCAN_ROWS`` rows no group can overload a task, and a plain window
+does the same work with fewer jobs; the row count also sizes the blocks (about
 ``ROWS_PER_BLOCK`` rows each, at most a few waves of tasks over the cluster)
 when the input is larger.
 
@@ -65,6 +65,9 @@ def segmented_scan(df: DataFrame, keys: Sequence[str],
     spark = df.sparkSession
     n = n_blocks
     if n is None:
+        # Materialise the input once, so counting it does not recompute its
+        # (often expensive) lineage and both paths read the same rows.
+        df = df.checkpoint(eager=True)
         rows = df.count()
         if rows <= SMALL_SCAN_ROWS:
             return _window_scan(df, keys, order, sums, leads)
