@@ -76,15 +76,21 @@ def rule_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     other columns stay; columns named like the added ones are replaced."""
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
-    measured = docs.withColumns({"_tokens": words(body), "_lines": lines}).withColumns({
-        "n_words": F.size("_tokens").cast("long"),
-        "word_chars": F.length(F.array_join("_tokens", "")).cast("long"),
-        "n_symbols": F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long"),
-        "n_exclamations": F.regexp_count(body, F.lit("!")).cast("long"),
-        "n_lines": F.size("_lines").cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": repeated_words(F.col("_tokens")).cast("long"),
-    }).drop("_tokens", "_lines")
+    measures = {
+        "n_words": F.size("_tokens"),
+        "word_chars": F.length(F.array_join("_tokens", "")),
+        "n_symbols": F.regexp_count(body, F.lit("[#*$%&|<>]")),
+        "n_exclamations": F.regexp_count(body, F.lit("!")),
+        "n_lines": F.size("_lines"),
+        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
+        "n_repeat_words": repeated_words(F.col("_tokens")),
+    }
+    # A generated row, unlike a projected one, is not worked out again for each
+    # condition when a later filter on the failures is pushed towards the scan.
+    row = F.struct(*[value.cast("long").alias(name) for name, value in measures.items()])
+    measured = (docs.withColumns({"_tokens": words(body), "_lines": lines})
+                .withColumn("_measured", F.explode(F.array(row))).drop("_tokens", "_lines")
+                .withColumns({name: F.col("_measured")[name] for name in measures}).drop("_measured"))
     bits = [F.when(F.expr(rule), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long")
             for bit, rule in enumerate(RULES.values())]
     failures = bits[0]
