@@ -28,8 +28,10 @@ def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BLANK = np.zeros(256, dtype=bool)
-_BLANK[[32, *range(9, 14)]] = True
+#: Bytes that stand between words: white space, or all ASCII but letters and digits.
+WORDS = np.zeros(256, dtype=bool)
+WORDS[[32, *range(9, 14)]] = True
+LETTERS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _CODE = mixed(np.arange(256, dtype=np.uint64)) | np.uint64(1)
 _powers = {b: np.ones(1, dtype=np.uint64) for b in (_BASE, _INVERSE)}
 
@@ -47,10 +49,10 @@ class Block:
     """Some texts: ``starts`` and ``ends`` of all words in bytes, and ``first``,
     the number of words before each text and, last, of all."""
 
-    def __init__(self, raw: np.ndarray, offsets: np.ndarray):
+    def __init__(self, raw: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = WORDS):
         self.bytes = _LOWER[raw]
         word = np.zeros(len(raw) + 2, dtype=bool)
-        word[1:-1] = ~_BLANK[raw]
+        word[1:-1] = ~gaps[raw]
         edge = np.zeros(len(raw) + 1, dtype=bool)
         edge[offsets] = True
         self.starts = np.flatnonzero(word[1:] & (~word[:-1] | edge))
@@ -65,7 +67,7 @@ class Block:
         return mixed((self._prefix[ends] - self._prefix[starts]) * inverse[starts])
 
 
-def blocks(texts: pa.Array) -> Iterator[tuple[int, int, Block]]:
+def blocks(texts: pa.Array, gaps: np.ndarray = WORDS) -> Iterator[tuple[int, int, Block]]:
     """Consecutive (from, to, block) over a text array; null is an empty text.
 
     A block has about 2 MB, or one text if that is longer."""
@@ -78,7 +80,7 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, int, Block]]:
     at = 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, side="right")) - 1)
-        yield at, to, Block(raw[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at])
+        yield at, to, Block(raw[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at], gaps)
         at = to
 
 
