@@ -30,13 +30,13 @@ def with_split(df: DataFrame, key: str = "person_id", train_percent: int = 70,
 def split_counts(df: DataFrame, label: str = "label") -> DataFrame:
     """Rows and positives per split and per training fold.
 
-    One row per split with ``fold`` null, and one per (train, fold)."""
+    One row per split with ``fold`` -1, and one per (train, fold)."""
     pos = F.sum((F.col(label) == 1.0).cast("long")).alias("positives")
     rows = F.count(F.lit(1)).alias("rows")
     per_fold = df.groupBy("split", "fold").agg(rows, pos)
     whole = (per_fold.groupBy("split")
              .agg(F.sum("rows").alias("rows"), F.sum("positives").alias("positives"))
-             .select("split", F.lit(None).cast("int").alias("fold"), "rows", "positives"))
+             .select("split", F.lit(-1).alias("fold"), "rows", "positives"))
     folds = per_fold.where(F.col("fold").isNotNull())
     return whole.unionByName(folds)
 

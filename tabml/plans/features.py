@@ -94,11 +94,18 @@ def label_prevalence_frame(rows: DataFrame, spec: FeatureSpec = INCOME_SPEC) ->
 
 def unseen_categories_frame(rows: DataFrame, spec: FeatureSpec = INCOME_SPEC) -> DataFrame:
     """Categories of test rows never seen in training, with the number of
-    test rows holding each (rows the encoders must skip)."""
+    test rows holding each (rows the encoders must skip).
+
+    A row with a null category gives each feature's total, 0 included."""
     vocab = category_index(train_rows(rows), spec).select("feature", "category")
     test = stack_categories(rows.where(F.col("split") == F.lit(TEST)), spec, keep=(spec.key,))
     unseen = test.join(vocab, ["feature", "category"], "left_anti")
-    return unseen.groupBy("feature", "category").agg(F.count(F.lit(1)).alias("test_rows"))
+    found = unseen.groupBy("feature", "category").agg(F.count(F.lit(1)).alias("test_rows"))
+    features = rows.sparkSession.createDataFrame([(c,) for c in spec.categorical], "feature string")
+    totals = (features.join(found, "feature", "left").groupBy("feature")
+              .agg(F.coalesce(F.sum("test_rows"), F.lit(0)).alias("test_rows")))
+    return found.unionByName(totals.select("feature", F.lit(None).cast("string").alias("category"),
+                                           "test_rows"))
 
 
 # Jobs over a folder of tables -------------------------------------------------

@@ -310,7 +310,7 @@ COMPARE_RUNS_BY_TAG_SQL = f"""WITH {_LATEST_METRICS}
 SELECT t.run_uuid, t.experiment_id, g.algorithm, t.status, l.auc,
        CAST(ROW_NUMBER() OVER (ORDER BY l.auc DESC, t.run_uuid) AS INTEGER) AS rank
 FROM tracked_runs t JOIN latest_auc l USING (run_uuid) LEFT JOIN algorithms g USING (run_uuid)
-WHERE t.parent_run_uuid IS NULL AND l.auc >= 0.8
+WHERE t.parent_run_uuid IS NULL AND l.auc >= 0.8 AND NOT isnan(l.auc)
   AND t.run_uuid IN (SELECT run_uuid FROM run_tags WHERE key = 'version' AND value = '0.0.1')"""
 
 EXPERIMENT_STATUS_SUMMARY_SQL = f"""WITH {_LATEST_METRICS},
@@ -458,7 +458,7 @@ SPLIT_ASSIGNMENT_SQL = f"""WITH {_MODEL}
 SELECT person_id, split, fold FROM model_split"""
 
 SPLIT_COUNTS_SQL = f"""WITH {_MODEL}
-SELECT split, NULL::INTEGER AS fold, COUNT(*) AS rows,
+SELECT split, -1 AS fold, COUNT(*) AS rows,
        COUNT(*) FILTER (WHERE label = 1.0) AS positives
 FROM model_split GROUP BY split
 UNION ALL
@@ -525,12 +525,18 @@ test_categories AS (
   UNION ALL SELECT person_id, 'relationship', relationship FROM model_split WHERE split = 'test'
   UNION ALL SELECT person_id, 'race', race FROM model_split WHERE split = 'test'
   UNION ALL SELECT person_id, 'sex', sex FROM model_split WHERE split = 'test'
+), unseen AS (
+  SELECT feature, category, COUNT(*) AS test_rows
+  FROM test_categories t
+  WHERE NOT EXISTS (SELECT 1 FROM category_index c
+                    WHERE c.feature = t.feature AND c.category = t.category)
+  GROUP BY feature, category
 )
-SELECT feature, category, COUNT(*) AS test_rows
-FROM test_categories t
-WHERE NOT EXISTS (SELECT 1 FROM category_index c
-                  WHERE c.feature = t.feature AND c.category = t.category)
-GROUP BY feature, category"""
+SELECT feature, category, test_rows FROM unseen
+UNION ALL
+SELECT f.feature, NULL, CAST(COALESCE(SUM(u.test_rows), 0) AS BIGINT)
+FROM (VALUES ('workclass'), ('education'), ('relationship'), ('race'), ('sex')) f(feature)
+LEFT JOIN unseen u ON u.feature = f.feature GROUP BY f.feature"""
 
 CENSUS_LATE_ARRIVALS_SQL = """WITH firsts AS (
   SELECT batch_id, min(loaded_at) AS first_load, max(loaded_at) AS last_load

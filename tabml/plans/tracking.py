@@ -90,7 +90,7 @@ def compare_runs_by_tag_frame(runs, params, metrics, tags, tag_key="version",
     tagged = (tags.where((F.col("key") == F.lit(tag_key)) & (F.col("value") == F.lit(tag_value)))
               .select("run_uuid").distinct())
     cands = (main_runs(runs).join(tagged, "run_uuid", "left_semi")
-             .join(latest_auc(metrics), "run_uuid").where(F.col("auc") >= min_auc))
+             .join(latest_auc(metrics), "run_uuid").where((F.col("auc") >= min_auc) & ~F.isnan("auc")))
     ranked = rank_within(cands.select("run_uuid", "experiment_id", "status", "auc"), [],
                          [("auc", False), ("run_uuid", True)])
     algo = param_value(params, "Algorithm", "algorithm")
@@ -257,55 +257,43 @@ def normalised_params_frame(params: DataFrame) -> DataFrame:
 
 
 def winner_consistency_frame(runs, params, metrics) -> DataFrame:
-    """Per main run: the winner params it logged against the params of its
-    best cross-validation candidate, compared as normalised numbers."""
+    """Per main run: the winner params it logged and those of its best
+    cross-validation candidate; consistent if keys and values agree.
+
+    Values are compared as numbers, or as text where they are none."""
     best = best_candidate_frame(cv_summary_frame(cv_trials_frame(runs, params, metrics)))
-    best_kv = best.select("run_id", "candidate", F.explode("params").alias("key", "value"))
-    best_kv = best_kv.select("run_id", "candidate", "key",
-                             decimal_or_null("value").alias("winner_number"),
-                             F.col("value").alias("winner_value"))
-    logged = normalised_params_frame(params).where(F.col("key") != F.lit("algorithm"))
-    pairs = best_kv.join(logged.select(F.col("run_uuid").alias("run_id"), "key",
-                                       F.col("value").alias("logged_value"),
-                                       F.col("number").alias("logged_number")),
-                         ["run_id", "key"], "left")
-    same = F.coalesce(F.col("winner_number") == F.col("logged_number"),
-                      F.col("winner_value") == F.col("logged_value"), F.lit(False))
-    agg = pairs.groupBy("run_id", "candidate").agg(
-        F.count(F.lit(1)).cast("int").alias("params_checked"),
-        F.sum(F.col("logged_value").isNull().cast("int")).cast("int").alias("params_missing"),
-        F.array_sort(F.collect_list(F.when(F.col("logged_value").isNotNull() & ~same,
-                                           F.col("key")))).alias("mismatched"))
-    return agg.select(F.col("run_id").alias("run_uuid"), "candidate", "params_checked",
-                      "params_missing", "mismatched",
-                      ((F.size("mismatched") == 0) & (F.col("params_missing") == 0))
-                      .alias("consistent"))
+    named = normalised_params_frame(params)
+    logged = (named.where(F.col("key") != F.lit("algorithm")).groupBy("run_uuid")
+              .agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("logged")))
+    algorithm = (named.where(F.col("key") == F.lit("algorithm"))
+                 .select("run_uuid", F.col("value").alias("algorithm")))
+
+    def agrees(key):
+        a, b = F.try_element_at("logged", key), F.try_element_at("best", key)
+        return F.coalesce(decimal_or_null(a) == decimal_or_null(b), a == b, F.lit(False))
+    same_keys = F.array_sort(F.map_keys("logged")) == F.array_sort(F.map_keys("best"))
+    return (best.select(F.col("run_id").alias("run_uuid"), F.col("params").alias("best"))
+            .join(logged, "run_uuid").join(algorithm, "run_uuid", "left")
+            .select("run_uuid", "algorithm", "logged", "best",
+                    (same_keys & F.forall(F.map_keys("best"), agrees)).alias("consistent")))
 
 
 def tuning_cost_frame(runs, params, metrics) -> DataFrame:
-    """Per grid (algorithm): tuning runs, candidate runs, fold fits, summed
-    candidate fit seconds and wall seconds of the tuning runs."""
-    cov = grid_coverage_frame(runs, params, metrics).select("run_uuid", "grid")
+    """Per grid: main runs, candidates, their summed and mean fit seconds, and
+    the wall seconds of the main runs that have ended."""
+    grids = grid_coverage_frame(runs, params, metrics).select("run_uuid", "grid")
     fit = (latest_metrics_frame(metrics).where(F.col("key") == F.lit("fit_seconds"))
-           .select("run_uuid", F.col("value").alias("fit_seconds")))
-    cands = (candidate_runs(runs).select("run_uuid", F.col("parent_run_uuid").alias("parent"))
-             .join(fit, "run_uuid", "left"))
-    per_parent = cands.groupBy("parent").agg(F.count(F.lit(1)).alias("candidate_runs"),
-                                              F.sum("fit_seconds").alias("fit_seconds"))
-    trials = cv_trials_frame(runs, params, metrics).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("fold_fits"))
-    wall = main_runs(runs).select(
-        "run_uuid", (F.unix_micros("end_time") - F.unix_micros("start_time")) / 1e6)
-    wall = wall.toDF("run_uuid", "wall_seconds")
-    joined = (cov.join(per_parent, cov.run_uuid == per_parent.parent, "left")
-              .join(trials, cov.run_uuid == trials.run_id, "left")
-              .join(wall, "run_uuid", "left"))
-    return joined.groupBy("grid").agg(
-        F.count(F.lit(1)).alias("tuning_runs"),
-        F.sum("candidate_runs").alias("candidate_runs"),
-        F.coalesce(F.sum("fold_fits"), F.lit(0)).alias("fold_fits"),
-        F.sum("fit_seconds").alias("fit_seconds"),
-        F.sum("wall_seconds").alias("wall_seconds"))
+           .select("run_uuid", F.col("value").alias("fit")))
+    fits = (candidate_runs(runs).select("run_uuid", F.col("parent_run_uuid").alias("parent"))
+            .join(fit, "run_uuid", "left").groupBy(F.col("parent").alias("run_uuid"))
+            .agg(F.count(F.lit(1)).alias("candidates"), F.count("fit").alias("timed"),
+                 F.sum("fit").alias("fit")))
+    seconds = (F.unix_micros("end_time") - F.unix_micros("start_time")) / 1e6
+    wall = main_runs(runs).select("run_uuid", seconds.alias("wall"))
+    return (wall.join(grids, "run_uuid").join(fits, "run_uuid").groupBy("grid")
+            .agg(F.count(F.lit(1)).alias("main_runs"), F.sum("candidates").alias("candidates"),
+                 F.sum("fit").alias("fit_seconds"), F.sum("wall").alias("wall_seconds"),
+                 F.try_divide(F.sum("fit"), F.sum("timed")).alias("mean_candidate_seconds")))
 
 
 METADATA_SCHEMA = "class string, uid string, timestamp bigint, paramMap map<string,string>"
@@ -361,7 +349,8 @@ def rank_recorded_runs(runs: DataFrame, experiment: str | None = None,
     out = out.withColumn("_metric", value).where(F.col("_metric").isNotNull()
                                                  & ~F.isnan("_metric"))
     if min_metric is not None:
-        out = out.where(F.try_element_at("metrics", F.lit(min_metric[0])) >= min_metric[1])
+        least = F.try_element_at("metrics", F.lit(min_metric[0]))
+        out = out.where((least >= min_metric[1]) & ~F.isnan(least))
     ranked = rank_within(out, ["experiment"], [("_metric", False), ("run_id", True)])
     return ranked.drop("_metric")
 
@@ -432,7 +421,7 @@ def cv_trials_from_store(spark: SparkSession, folder: str,
     """One row per tuning candidate and fold, rebuilt from candidate runs
     and appended to the ``cv_trials`` result table under ``results``."""
     trials = cv_trials_frame(*_t(spark, folder, TRACKED_RUNS, RUN_PARAMS, RUN_METRICS))
-    target = f"{results or new_folder(spark, 'results')}/cv_trials_from_store"
+    target = f"{results or new_folder(spark, 'results')}/cv_trials"
     trials.write.mode("append").parquet(target)
     return spark.read.parquet(target).select("run_id", "candidate", "fold", "params", "auc")
 

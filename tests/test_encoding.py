@@ -36,8 +36,8 @@ def test_split_is_disjoint_complete_and_layout_free(spark):
     share = sum(s == "train" for s, _ in a.values()) / 5000
     assert 0.66 < share < 0.74
     counts = {(r["split"], r["fold"]): r["rows"] for r in split_counts(with_split(df)).collect()}
-    assert counts[("train", None)] == sum(counts[("train", f)] for f in range(3))
-    assert counts[("train", None)] + counts[("test", None)] == 5000
+    assert counts[("train", -1)] == sum(counts[("train", f)] for f in range(3))
+    assert counts[("train", -1)] + counts[("test", -1)] == 5000
 
 
 def test_label_indexer_fixes_the_positive_class(spark):
