@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.operators.encoding import INCOME_SPEC, FeatureSpec, encoder_pipeline
-from tabml.session import task_cap
+from tabml.session import shuffle_partitions
 
 LOGISTIC_REGRESSION = "Logistic Regression"
 DECISION_TREE = "Decision Tree"
@@ -52,29 +52,15 @@ def estimator(algorithm: str, params: dict | None = None, seed: int = DEFAULT_SE
     raise ValueError(f"unknown algorithm {algorithm!r}")
 
 
-ROWS_PER_FIT_PARTITION = 100_000
-
-
-def fit_partitions(df: DataFrame) -> int:
-    """Partitions for a fit input: about 100k rows each, at least one, and
-    at most a few waves of tasks over the cluster.
-
-    MLlib learners run one Spark job per iteration or tree level, so on a
-    small input every extra partition is pure task overhead, while a large
-    input still spreads over the whole cluster."""
-    wanted = max(1, -(-df.count() // ROWS_PER_FIT_PARTITION))
-    return min(wanted, task_cap(df.sparkSession))
-
-
 def fit_layout(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Lay rows out deterministically for fitting.
 
     Tree learners sample and bin per partition, so their result depends on
     the input layout even with a fixed seed.  Hash-partitioning by the row
-    key into a count derived from the data and sorting within partitions
-    makes a repeated fit on the same rows see the same layout.
+    key into ``partitions`` (by default the session's shuffle partitions) and
+    sorting within them makes a repeated fit on the same rows see the same layout.
     """
-    n = partitions or fit_partitions(df)
+    n = partitions or shuffle_partitions(df.sparkSession)
     return df.repartition(n, key).sortWithinPartitions(key)
 
 

@@ -4,7 +4,8 @@ A window ``partitionBy(group).orderBy(...)`` puts every row of a group into
 one task, which fails when one group (a production scoring run, a busy
 experiment) holds a large share of the table.  This operator instead
 
-1. range-partitions the rows on (group keys, order) into ``n_blocks`` blocks,
+1. range-partitions the rows on (group keys, order) into ``n_blocks`` blocks
+   (by default the session's shuffle partitions),
    so a hot group is spread over many blocks and every block is a contiguous
    slice of one or more groups;
 2. aggregates each (group, block) slice to one row (sums, row count and the
@@ -13,12 +14,6 @@ experiment) holds a large share of the table.  This operator instead
 3. turns those slice rows into exclusive offsets with a small window;
 4. joins the offsets back and finishes the scan inside each slice.
 
-The input is checkpointed once and counted: when it has at most
-``SMALL_SCAN_ROWS`` rows no group can overload a task, and a plain window
-does the same work with fewer jobs; the row count also sizes the blocks (about
-``ROWS_PER_BLOCK`` rows each, at most a few waves of tasks over the cluster)
-when the input is larger.
-
 Every step is a built-in DataFrame operation, so it stays in whole-stage
 codegen.  The block of a row must be the same in the offsets and in the
 rows they are joined to, but range bounds come from sampling and may differ
@@ -34,11 +29,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabml.session import task_cap
+from tabml.session import shuffle_partitions
 
 BLOCK = "_scan_block"
-SMALL_SCAN_ROWS = 2_000_000
-ROWS_PER_BLOCK = 1_000_000
 
 
 def _sort_columns(order: Sequence[tuple[str, bool]]) -> list[Column]:
@@ -62,17 +55,7 @@ def segmented_scan(df: DataFrame, keys: Sequence[str],
     keys = list(keys)
     if leads and len({asc for _, asc in order}) != 1:
         raise ValueError("leads need one sort direction for all order columns")
-    spark = df.sparkSession
-    n = n_blocks
-    if n is None:
-        # Materialise the input once, so counting it does not recompute its
-        # (often expensive) lineage and both paths read the same rows.
-        df = df.checkpoint(eager=True)
-        rows = df.count()
-        if rows <= SMALL_SCAN_ROWS:
-            return _window_scan(df, keys, order, sums, leads)
-        n = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                    -(-rows // ROWS_PER_BLOCK)), task_cap(spark))
+    n = n_blocks or shuffle_partitions(df.sparkSession)
     sort_cols = [F.col(k).asc() for k in keys] + _sort_columns(order)
     ranged = (df.repartitionByRange(n, *sort_cols)
               .withColumn(BLOCK, F.spark_partition_id())
@@ -113,23 +96,6 @@ def segmented_scan(df: DataFrame, keys: Sequence[str],
     return out.drop(*drop)
 
 
-def _window_scan(df: DataFrame, keys: list[str], order: Sequence[tuple[str, bool]],
-                 sums: Sequence[str], leads: Sequence[str]) -> DataFrame:
-    """The same columns as the blocked scan, from one window per group;
-    only used on inputs small enough for any group to fit in a task."""
-    group = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    ordered = group.orderBy(*_sort_columns(order))
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = df.withColumn("position", F.row_number().over(ordered).cast("long"))
-    out = out.withColumn("group_rows", F.count(F.lit(1)).over(group))
-    for c in sums:
-        out = out.withColumn(f"cum_{c}", F.sum(c).over(running))
-        out = out.withColumn(f"total_{c}", F.sum(c).over(group))
-    for c in leads:
-        out = out.withColumn(f"next_{c}", F.lead(c).over(ordered))
-    return out
-
-
 def rank_within(df: DataFrame, keys: Sequence[str],
                 order: Sequence[tuple[str, bool]], name: str = "rank",
                 n_blocks: int | None = None) -> DataFrame:

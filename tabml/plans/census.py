@@ -141,9 +141,9 @@ def duplicate_report_frame(records: DataFrame, scored: DataFrame) -> DataFrame:
 
 # Jobs over a folder of tables -------------------------------------------------
 
-def census_incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def census_incremental_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge all census batches into a fresh current-state table and read it."""
-    table = CurrentStateTable(spark, new_folder(spark, "census_state"))
+    table = CurrentStateTable(spark, root or new_folder(spark, "census_state"))
     return table.apply(census_rows(spark, folder))
 
 

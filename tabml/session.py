@@ -13,6 +13,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     "spark.ui.enabled": "false",
 }
 
@@ -53,10 +56,3 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def task_cap(spark: SparkSession, per_slot: int = 8) -> int:
-    """An upper bound for data-sized partition counts: a few waves of tasks
-    over the cluster, whatever the input size."""
-    slots = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return slots * per_slot

@@ -31,8 +31,9 @@ CENSUS_DDL = ", ".join(
 # The header line of an export: the 15 column names joined by commas.
 HEADER_TEXT = ",".join(SURVEY_COLUMNS)
 
-# Split at commas that are outside a pair of double quotes.
-_UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, in which pairs of double quotes may hold commas.
+# A quote without a partner is an ordinary character.
+_FIELD = r',((?:"[^"]*"|[^,"]++|")*+)'
 
 
 def read_csv(spark: SparkSession, path: str, header: bool = True,
@@ -97,7 +98,7 @@ def validated_lines(lines: DataFrame) -> DataFrame:
     skipped = is_blank("line") | ((F.col("line_no") == 1) & (F.col("line") == F.lit(HEADER_TEXT)))
     # The quote-aware split costs time quadratic in the line length, so it is
     # used only on lines that hold a quote.
-    quoted = F.transform(F.split(F.col("line"), _UNQUOTED_COMMA, -1),
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD), F.lit(1)),
                          lambda f: F.regexp_replace(f, '"', ""))
     parts = F.when(F.col("line").contains('"'), quoted).otherwise(F.split(F.col("line"), ",", -1))
     with_parts = text.withColumn("skipped", skipped).withColumn("fields", parts)
@@ -163,5 +164,12 @@ def register_table(spark: SparkSession, name: str, path: str, schema: str = CENS
     spark.sql(f"CREATE TABLE {name} ({schema}) USING CSV "
               f"OPTIONS (path '{quoted}', header '{str(header).lower()}', "
               f"recursiveFileLookup 'true')")
-    return spark.table(name)
+    return named_table(spark, name)
+
 
+
+def named_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table with the files that its folder holds now, not those that
+    the session remembers from an earlier read."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
@@ -37,3 +38,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     ``timestamp`` values (the session zone is UTC).
     """
     return as_instants(spark.read.parquet(table_path(folder, name)))
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet rows under ``path``; none if nothing was written there yet.
+
+    Any other failure to read is raised, so that damaged or forbidden files
+    never pass for an empty table."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

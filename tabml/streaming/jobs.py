@@ -3,9 +3,10 @@
 Each job reads a table folder as a file stream, processes micro-batches
 with ``foreachBatch`` and keeps its results in bucketed keyed tables
 (``tabml.operators.bucketed.BucketedTable``) under a fresh work folder.  Every
-merge is idempotent - it recomputes the touched keys from their stored
-state and the batch - so a micro-batch replayed after a failure changes
-nothing, and a batch rewrites only the buckets it touched.
+merge either recomputes the touched keys from their stored state and the
+batch, or is numbered by the batch and applied once, so a micro-batch
+replayed after a failure changes nothing.  To go on after a stop, start the
+stream again with the same work folder.
 ``trigger(availableNow=True)`` processes what is in the folder and stops,
 which is also how the jobs run on a schedule.
 """
@@ -19,7 +20,7 @@ from tabml.functions.columns import element, is_finite
 from tabml.operators import roc
 from tabml.operators.encoding import INCOME_SPEC
 from tabml.operators.models import (NAIVE_BAYES, fit_layout, full_pipeline, load_model,
-                                    save_model, score_columns)
+                                    persisted, save_model, score_columns)
 from tabml.operators.sampling import TRAIN
 from tabml.operators.bucketed import BucketedTable
 from tabml.plans.census import CurrentStateTable, modelling_rows
@@ -43,7 +44,12 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | N
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(handler)
+    def handle(batch: DataFrame, epoch: int) -> None:
+        # Handlers read a batch several times; unkept, each would repeat its state.
+        with persisted(batch) as kept:
+            handler(kept, epoch)
+
+    query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -66,15 +72,15 @@ def daily_auc_stream(spark: SparkSession, stream: DataFrame, root: str,
 
     Repeats are removed by streaming deduplication, so a row counts once
     whenever it arrives.  The score histogram and the AUCs are bucketed
-    tables keyed by (run, day): a micro-batch adds its histogram to the
-    buckets it touches and recomputes the AUC of the (run, day) keys it
+    tables keyed by (run, day): a micro-batch adds its histogram, once, to
+    the buckets it touches and recomputes the AUC of the (run, day) keys it
     touched from their full histogram only.  Without ``watermark`` the
     result does not depend on arrival order and the dedup state keeps every
     distinct row (use the RocksDB state store at scale); a watermark such
     as "60 days" bounds the state but ignores rows arriving later than that.
     """
     keys = ["run_uuid", "day"]
-    hist_table = BucketedTable(spark, f"{root}/histogram", keys, HIST_SCHEMA, spread=8)
+    hist_table = BucketedTable(spark, f"{root}/histogram", keys, HIST_SCHEMA)
     auc_table = BucketedTable(spark, f"{root}/daily_auc", keys, DAILY_AUC_SCHEMA)
     distinct = _late_bound(stream, watermark).dropDuplicates()
 
@@ -88,7 +94,7 @@ def daily_auc_stream(spark: SparkSession, stream: DataFrame, root: str,
                 .withColumn("day", F.to_date("scored_at")))
         delta = roc.score_histogram(rows, keys).select(*keys, "score", "pos", "neg")
         touched = delta.select(*keys).distinct()
-        hist_table.merge(delta, add_counts, touched_keys=touched)
+        hist_table.merge(delta, add_counts, touched_keys=touched, epoch=epoch)
         fresh = roc.auc_from_histogram(hist_table.rows_for(touched), keys)
 
         def replace(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -99,41 +105,49 @@ def daily_auc_stream(spark: SparkSession, stream: DataFrame, root: str,
     return auc_table.current()
 
 
-HOURLY_SCHEMA = ("run_uuid string, hour timestamp, predictions bigint, "
-                 "predicted_positives bigint, mean_probability double")
+INSTANTS_SCHEMA = ("run_uuid string, hour timestamp, scored_at timestamp, rows bigint, "
+                   "predicted_positive bigint, probability_sum double, probability_rows bigint")
+LATE_HOURS = 24
 
 
 def prediction_counts_stream(spark: SparkSession, stream: DataFrame, root: str,
                              watermark: str | None = None) -> DataFrame:
-    """Predictions, predicted positives and mean probability per run and
-    hour, updated as rows arrive.
-
-    The streaming aggregation emits the hours a micro-batch changed (update
-    mode); they replace their previous values in a bucketed table keyed by
-    (run, hour), an idempotent merge.  Late rows update their hour; with a
-    ``watermark`` the state of old hours is dropped and later rows for them
-    are ignored."""
+    """Rows, predicted positives, mean probability and late rows per run and
+    hour, updated as predictions arrive.
+
+    Repeats are removed by streaming deduplication.  A row is late if it was
+    scored more than 24 hours before its run's newest row, which may still be
+    to come; so a bucketed table keeps counts per instant, and they are
+    summed up to hours when the result is read.  NaN probabilities do not
+    enter the mean.  With a ``watermark`` the deduplication forgets old rows
+    and ignores those arriving later than that."""
     keys = ["run_uuid", "hour"]
-    table = BucketedTable(spark, f"{root}/hourly", keys, HOURLY_SCHEMA)
-    agg = (_late_bound(stream, watermark)
-           .groupBy("run_uuid", F.window("scored_at", "1 hour").alias("w"))
-           .agg(F.count(F.lit(1)).alias("predictions"),
-                F.sum((F.col("prediction") == 1.0).cast("long")).alias("predicted_positives"),
-                F.avg(element("probability", 1)).alias("mean_probability")))
+    sums = ["rows", "predicted_positive", "probability_sum", "probability_rows"]
+    table = BucketedTable(spark, f"{root}/instants", keys, INSTANTS_SCHEMA)
+    distinct = _late_bound(stream, watermark).dropDuplicates()
 
-    def replace(old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.join(new.select(*keys), keys, "left_anti").unionByName(new)
+    def add(old: DataFrame, new: DataFrame) -> DataFrame:
+        return (old.unionByName(new).groupBy(*keys, "scored_at")
+                .agg(*[F.sum(c).alias(c) for c in sums]))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        changed = batch.select("run_uuid", F.col("w.start").alias("hour"), "predictions",
-                               "predicted_positives", "mean_probability")
-        table.merge(changed, replace)
+        chance = F.nanvl(element("probability", 1), F.lit(None))
+        counts = (batch.groupBy("run_uuid", F.date_trunc("hour", "scored_at").alias("hour"), "scored_at")
+                  .agg(F.count(F.lit(1)).alias("rows"),
+                       F.count_if(F.col("prediction") == 1.0).alias("predicted_positive"),
+                       F.coalesce(F.sum(chance), F.lit(0.0)).alias("probability_sum"),
+                       F.count(chance).alias("probability_rows")))
+        table.merge(counts, add, epoch=epoch)
 
-    query = (agg.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return table.current()
+    _run(distinct, handle, f"{root}/checkpoint")
+    counts = table.current()
+    newest = counts.groupBy("run_uuid").agg(F.max("scored_at").alias("newest"))
+    late = F.col("scored_at") < F.col("newest") - F.make_dt_interval(hours=F.lit(LATE_HOURS))
+    mean = F.try_divide(F.sum("probability_sum"), F.sum("probability_rows"))
+    return (counts.join(newest, "run_uuid").groupBy(*keys)
+            .agg(F.sum("rows").alias("rows"), F.sum("predicted_positive").alias("predicted_positive"),
+                 mean.alias("mean_probability"),
+                 F.sum(F.when(late, F.col("rows")).otherwise(0)).alias("late_rows")))
 
 
 def census_upsert_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
@@ -213,10 +227,6 @@ def leaderboard_stream(spark: SparkSession, stream: DataFrame, runs: DataFrame,
         return (old.unionByName(new).groupBy("run_uuid", "key").agg(latest.alias("_m"))
                 .select("_m.*"))
 
-    def replace(old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.join(new.select("experiment_id").distinct(), "experiment_id",
-                        "left_anti").unionByName(new)
-
     def handle(batch: DataFrame, epoch: int) -> None:
         logged = batch.where(F.col("key") == F.lit("auc")).select(*metric_cols)
         touched_runs = logged.select("run_uuid").distinct()
@@ -226,30 +236,38 @@ def leaderboard_stream(spark: SparkSession, stream: DataFrame, runs: DataFrame,
         members = runs.join(touched, "experiment_id", "left_semi")
         ranking = compare_runs_frame(members, experiments, params,
                                      aucs.rows_for(members.select("run_uuid")))
+
+        def replace(old: DataFrame, new: DataFrame) -> DataFrame:
+            # Also experiments that have no ranked run left lose their old rows.
+            return old.join(touched, "experiment_id", "left_anti").unionByName(new)
         ranks.merge(ranking, replace, touched_keys=touched)
 
     _run(stream, handle, f"{root}/checkpoint")
     return ranks.current()
 
 
-# Jobs over a folder of tables -------------------------------------------------
+# Jobs over a folder of tables.  With ``root``, the work folder of an earlier call,
+# a job goes on where that one stopped.
 
-def streaming_daily_auc(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_daily_auc(spark: SparkSession, folder: str,
+                        root: str | None = None) -> DataFrame:
     """Daily AUC per run maintained from a stream of predictions."""
     return daily_auc_stream(spark, table_stream(spark, folder, SCORED_ROWS),
-                            new_folder(spark, "stream_daily_auc"))
+                            root or new_folder(spark, "stream_daily_auc"))
 
 
-def streaming_prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_prediction_counts(spark: SparkSession, folder: str,
+                                root: str | None = None) -> DataFrame:
     """Hourly prediction counts per run from a stream of predictions."""
     return prediction_counts_stream(spark, table_stream(spark, folder, SCORED_ROWS),
-                                    new_folder(spark, "stream_counts"))
+                                    root or new_folder(spark, "stream_counts"))
 
 
-def streaming_census_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_census_upsert(spark: SparkSession, folder: str,
+                            root: str | None = None) -> DataFrame:
     """Current-state census maintained from a stream of landed rows."""
     return census_upsert_stream(spark, table_stream(spark, folder, CENSUS_RECORDS),
-                                new_folder(spark, "stream_census"))
+                                root or new_folder(spark, "stream_census"))
 
 
 def streaming_census_scoring(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,11 +283,12 @@ def streaming_census_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return census_scoring_stream(spark, table_stream(spark, folder, CENSUS_RECORDS), path, root)
 
 
-def streaming_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_leaderboard(spark: SparkSession, folder: str,
+                          root: str | None = None) -> DataFrame:
     """Per-experiment AUC ranking maintained from a stream of metrics."""
     return leaderboard_stream(spark, table_stream(spark, folder, RUN_METRICS),
                               read_table(spark, folder, TRACKED_RUNS),
                               read_table(spark, folder, EXPERIMENT_DIRS),
                               read_table(spark, folder, RUN_PARAMS),
-                              new_folder(spark, "stream_leaderboard"))
+                              root or new_folder(spark, "stream_leaderboard"))
 

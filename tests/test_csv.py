@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tabml.sources.csv_lines import HEADER_TEXT, lenient_rows, read_csv, validated_rows
+from tabml.sources.csv_lines import (HEADER_TEXT, lenient_rows, named_table, read_csv, register_table,
+                                     validated_rows)
 
 # A made-up export of a three-column table: a bad number, a '?' marker,
 # a short line and a trailing blank line.
@@ -53,3 +54,18 @@ def test_validating_reader_quarantines_bad_lines(spark):
     assert set(q) == {4, 5, 7}
     c = counts.collect()[0]
     assert (c["good_lines"], c["skipped_lines"], c["quarantined_lines"]) == (2, 2, 3)
+
+
+def test_a_quote_without_a_partner_hides_no_comma(spark):
+    stray = GOOD.replace("United-States", 'United"States')
+    good, quarantine, _ = validated_rows(lines_frame(spark, {1: [HEADER_TEXT, stray, QUOTED]}))
+    assert {r["line_no"]: r["education"] for r in good.collect()} == {2: "Bachelors", 3: "Some-college, evening"}
+    assert quarantine.isEmpty()
+
+
+def test_a_named_table_follows_its_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x\n1\n")
+    assert register_table(spark, "followed", str(tmp_path), "x DOUBLE").count() == 1
+    (tmp_path / "b.csv").write_text("x\n2\n3\n")
+    assert named_table(spark, "followed").count() == 3
+    spark.sql("DROP TABLE followed")
