@@ -1,11 +1,13 @@
 """Toxic passages as maximum-scoring segments of word log-odds.
 
 Each word scores how much likelier it is in toxic than in other labelled texts,
-under a Dirichlet prior that expects no difference.  A passage is a run
+under a Dirichlet prior that expects no difference.  A word counts once per text,
+so one text that repeats it proves little.  A passage is a run
 of words whose scores sum to a maximum; one scan finds all of them.  In texts
 that are not toxic the best sum follows an extreme-value law, which turns sums
 into evidence that texts of any length share, and held-back labels turn this
-evidence into a probability.
+evidence, on a scale that flattens for the many passages of very long texts, into
+a probability.
 """
 
 from __future__ import annotations
@@ -25,10 +27,10 @@ from tabml.sources.tables import read_table
 
 #: Words are counted in this many hash bins, so the model's size has a bound.
 BINS = 1 << 18
-#: Occurrences that the prior adds to each word, spread over the labels as all
+#: Texts that the prior adds to each word, spread over the labels as all
 #: words are; standard errors that a score gives up; and what each word costs,
 #: so that sums fall outside toxic passages.
-PRIOR, CAUTION, COST = 2.0, 1.5, 0.02
+PRIOR, CAUTION, COST = 2.0, 3.0, 0.02
 PASSAGE = "array<struct<first:int,last:int,score:double>>"
 
 
@@ -47,15 +49,15 @@ def _bins(block) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """text, label -> words per bin in texts of either label, summed per task."""
+    """text, label -> texts of either label that have a word of each bin, summed per task."""
     counts = np.zeros((2, BINS), dtype=np.int64)
     for batch in batches:
         labels = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
         for at, to, block in blocks(batch.column(0), LETTERS):
-            toxic = np.repeat(labels[at:to], np.diff(block.first)) == 1
-            bins = _bins(block)
+            text = np.repeat(np.arange(at, to), np.diff(block.first))
+            text, bins = np.divmod(np.unique(text * BINS + _bins(block)), BINS)
             for label in (0, 1):
-                counts[label] += np.bincount(bins[toxic == label], minlength=BINS)
+                counts[label] += np.bincount(bins[labels[text] == label], minlength=BINS)
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch([pa.array(seen), pa.array(counts[0, seen]), pa.array(counts[1, seen])],
                           names=["bin", "clean", "toxic"])
@@ -145,7 +147,7 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, calibrate: Column) -> Toxi
     model = ToxicityModel(*word_scores(clean, toxic))
     judged = (_evidence(texts.where(calibrate).join(known.where(calibrate), "id").select("id", "text"), model)
               .join(known, "id")
-              .select(array_to_vector(F.array("evidence")).alias("features"), F.col("toxic").cast("double").alias("label"))
+              .select(array_to_vector(F.array(F.asinh("evidence"))).alias("features"), F.col("toxic").cast("double").alias("label"))
               .checkpoint())
     if judged.select("label").distinct().count() < 2:
         return model
@@ -158,7 +160,7 @@ def score_toxicity(texts: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Passages are word positions, last included.  Null and blank texts have none
     and get the score of a text without toxic passages."""
-    score = 1 / (1 + F.exp(-(F.lit(model.slope) * F.col("evidence") + F.lit(model.intercept))))
+    score = 1 / (1 + F.exp(-(F.lit(model.slope) * F.asinh("evidence") + F.lit(model.intercept))))
     return _evidence(texts.select("id", "text"), model).withColumn("score", score)
 
 
