@@ -22,9 +22,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near duplicates, and all without id."""
+    dropped = (near_duplicates.near_duplicates(docs).groupBy("doc_id")
+               .agg(F.bool_or("kept").alias("kept")).where("not kept"))
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

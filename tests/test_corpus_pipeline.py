@@ -1,0 +1,13 @@
+import random
+
+from llm.samples import SCHEMA, prose
+
+from corpus_pipeline import keep_one_of_each
+
+
+def test_documents_without_id_pass_the_near_duplicate_stage(spark):
+    draw = random.Random(3)
+    a, b, c = (prose(draw, 50) for _ in range(3))
+    rows = [(1, a, "en", "x", 0), (2, a, "en", "x", 0), (None, b, "en", "x", 0), (3, c, "en", "x", 0)]
+    kept = keep_one_of_each(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, b), (1, a), (3, c)]
