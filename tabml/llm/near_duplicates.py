@@ -11,6 +11,11 @@ neighbours per order, whatever the size of its group.
 Candidates are confirmed on their full shingle sets, in two rounds: first each
 representative with its most similar candidate, then those candidates that the
 first round's links have not already connected.
+
+Where more representatives share a prefix than stand near each other, some links
+may still be missing, such as those of one text to many copies that are not
+similar to each other.  If such a crowd is not all in one component by then, its
+members' shingle sets are compared with each other, tile by tile.
 """
 
 from __future__ import annotations
@@ -36,6 +41,10 @@ NEIGHBOURS = 4
 #: values or more; at similarity 0.75 the share is below it once in 10,000 pairs.
 PLAUSIBLE = 0.60
 
+#: Shingles in one tile of a crowd, and what a text counts besides its own.
+TILE = 1 << 18
+TEXT_WEIGHT = 100
+
 _SEEDS = mixed(np.arange(VALUES, dtype=np.uint64), 7) | np.uint64(1)
 _ORDERS = np.stack([np.random.default_rng(k).permutation(VALUES)[:2 * LEAST_PREFIX]
                     for k in range(ORDERS)])
@@ -91,16 +100,40 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   names=["head", "tail", "id"])
 
 
+def _near(a: np.ndarray, b: np.ndarray, crowd: bool) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(a), pa.array(b), pa.array(np.full(len(a), crowd))], names=["a", "b", "crowd"])
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted places -> pairs of ids that stand near each other with equal heads."""
-    heads, ids = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    """Sorted places -> pairs of ids that stand near each other with equal heads,
+    and head and id of each place whose head has more places than that covers.
+
+    The first and the last head may go on in other partitions and always count
+    as crowds."""
+    heads, ids, told = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=bool)
+    first, keep = None, NEIGHBOURS + 1
     for batch in batches:
-        heads = np.concatenate([heads[-NEIGHBOURS:], batch.column(0).to_numpy()])
-        ids = np.concatenate([ids[-NEIGHBOURS:], batch.column(2).to_numpy()])
+        if not batch.num_rows:
+            continue
+        old = len(heads[-keep:])
+        heads = np.concatenate([heads[-keep:], batch.column(0).to_numpy()])
+        ids = np.concatenate([ids[-keep:], batch.column(2).to_numpy()])
+        told = np.concatenate([told[-keep:], np.zeros(batch.num_rows, dtype=bool)])
+        first = heads[0] if first is None else first
         for gap in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
             near = np.flatnonzero(heads[gap:] == heads[:-gap])
+            near = near[near + gap >= old]
             a, b = ids[near], ids[near + gap]
-            yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+            yield _near(np.minimum(a, b), np.maximum(a, b), False)
+        crowd = heads == first
+        far = np.flatnonzero(heads[keep:] == heads[:-keep])
+        for gap in range(keep + 1):
+            crowd[far + gap] = True
+        yield _near(heads[crowd & ~told], ids[crowd & ~told], True)
+        told |= crowd
+    if first is not None:
+        last = (heads == heads[-1]) & ~told
+        yield _near(heads[last], ids[last], True)
 
 
 def _agreements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,6 +168,84 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInArrow(_confirmed, "a long, b long"))
 
 
+def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """id, text -> id and its shingle set as bytes."""
+    for batch in batches:
+        for at, found in enumerate(_sets(batch.column(1))):
+            yield pa.record_batch([batch.column(0).slice(at, 1), pa.array([found.tobytes()], pa.binary())],
+                                  names=["id", "shingles"])
+
+
+def _linked(tiles: pa.Table) -> pa.Table:
+    """Two tiles, or one with itself -> each id with the smallest id that links
+    between the tiles lead to."""
+    ids = tiles["id"].to_numpy()
+    sets = [np.frombuffer(x, dtype=np.uint64) for x in tiles["shingles"].to_pylist()]
+    second = tiles["second"].to_numpy(zero_copy_only=False).astype(bool)
+    x = np.flatnonzero(~second)
+    y = np.flatnonzero(second) if second.any() else x
+    sizes = np.array([len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    common = times > 1
+    row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared, width = np.zeros((len(x), len(y)), dtype=np.float32), 2048
+    for left in range(0, int(common.sum()), width):
+        at, to = np.searchsorted(column, [left, left + width])
+        has = np.zeros((len(sets), width), dtype=np.float32)
+        has[row[at:to], column[at:to] - left] = 1
+        shared += has[x] @ has[y].T
+    shared = shared.astype(np.int64)
+    a, b = np.nonzero(100 * shared >= SIMILAR * (sizes[x][:, None] + sizes[y] - shared))
+    a, b, least = x[a], y[b], ids.copy()
+    while True:
+        before = least.copy()
+        np.minimum.at(least, b, least[a])
+        np.minimum.at(least, a, least[b])
+        if (least == before).all():
+            break
+    return pa.table({"a": least, "b": ids}).filter(pa.array(least != ids))
+
+
+def _crowd_links(crowds: DataFrame, classes: DataFrame, joined: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between components, from all pairs that share a crowded prefix.
+
+    A component that fills a tile by itself gets tiles of its own, which are not
+    compared with each other."""
+    known = (classes.join(joined, "id", "left")
+             .select("id", F.coalesce("component", "id").alias("component"),
+                     (F.col("n_shingles") + TEXT_WEIGHT).alias("weight")))
+    known = crowds.join(known, "id")
+    mixed_crowds = (known.groupBy("head").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                    .where("low < high"))
+    members = known.join(mixed_crowds, "head", "left_semi").checkpoint()
+
+    parts = members.groupBy("head", "component").agg(F.sum("weight").alias("weight"))
+    parts = parts.withColumn("own", F.when(F.col("weight") >= TILE, F.col("component")))
+    counts = (parts.groupBy("head", "own").agg(F.ceil(F.sum("weight") / TILE).alias("n_tiles"))
+              .withColumnsRenamed({"head": "_head", "own": "_own"}))
+    parts = (parts.join(counts, (F.col("head") == F.col("_head")) & F.col("own").eqNullSafe(F.col("_own")))
+             .select("head", "component", "own", "n_tiles"))
+    tiled = (members.join(parts, ["head", "component"])
+             .withColumn("tile", F.xxhash64("own", F.pmod(F.xxhash64("id"), "n_tiles")))
+             .select("head", "own", "tile", "id").checkpoint())
+
+    tiles = tiled.groupBy("head", "own", "tile").agg(F.count(F.lit(1)).alias("n")).drop("n")
+    others = tiles.select("head", F.col("own").alias("other_own"), F.col("tile").alias("other"))
+    sides = F.array(F.struct(F.col("tile").alias("side"), F.lit(False).alias("second")),
+                    F.struct(F.col("other").alias("side"), F.lit(True).alias("second")))
+    meetings = (tiles.join(others, "head").where("tile <= other and not coalesce(own = other_own, false)")
+                .select("head", "tile", "other", F.explode(sides).alias("s")).select("head", "tile", "other", "s.*")
+                .where("not second or tile < other"))
+    sets = (texts.join(tiled.select("id").distinct(), "id", "left_semi").select("id", "text")
+            .mapInArrow(_packed_sets, "id long, shingles binary"))
+    return (tiled.select("head", F.col("tile").alias("side"), "id").join(meetings, ["head", "side"]).join(sets, "id")
+            .select("head", "tile", "other", "second", "id", "shingles")
+            .groupBy("head", "tile", "other").applyInArrow(_linked, "a long, b long").distinct())
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: the id column, ``n_shingles``,
     ``component_id`` and ``kept``.
@@ -145,9 +256,9 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     with nothing.  Rows without id have no component and are kept.  Rows that
     repeat an id count as one document.  Other columns are ignored.
 
-    A pair at similarity 0.75 misses all orders once in 200,000 cases; in
-    regions where more than ``NEIGHBOURS`` texts share a prefix, links come from
-    the neighbours in each of the orders and from the links between those."""
+    A few pairs near similarity 0.75 share no prefix in any order.  All pairs
+    that share one are compared, unless other links already
+    connect them."""
     spark = docs.sparkSession
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     folder = new_folder(spark, "near-duplicates")
@@ -161,9 +272,12 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     classes = spark.read.parquet(f"{folder}/classes")
 
     places = classes.select("id", "signature").mapInArrow(_places, "head long, tail long, id long")
-    pairs = (places.repartitionByRange(shuffle_partitions(spark), "head", "tail", "id")
-             .sortWithinPartitions("head", "tail", "id")
-             .mapInArrow(_neighbours, "a long, b long").where("a <> b").distinct())
+    (places.repartitionByRange(shuffle_partitions(spark), "head", "tail", "id")
+     .sortWithinPartitions("head", "tail", "id")
+     .mapInArrow(_neighbours, "a long, b long, crowd boolean").write.parquet(f"{folder}/near"))
+    near = spark.read.parquet(f"{folder}/near")
+    pairs = near.where("not crowd and a <> b").select("a", "b").distinct()
+    crowds = near.where("crowd").select(F.col("a").alias("head"), F.col("b").alias("id"))
     a, b = (classes.select(F.col("id").alias(x), F.col("signature").alias(f"signature_{x}")) for x in "ab")
     likely = (pairs.join(a, "a").join(b, "b").select("a", "b", "signature_a", "signature_b")
               .mapInArrow(_agreements, "a long, b long, share double").where(F.col("share") >= PLAUSIBLE)
@@ -177,6 +291,9 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     apart = (likely.join(best, ["a", "b"], "left_anti").join(a, "a", "left").join(b, "b", "left")
              .where(~F.coalesce("in_a", "a").eqNullSafe(F.coalesce("in_b", "b"))))
     joined = components(links.union(_confirm(apart, texts)))
+    more = _crowd_links(crowds, classes, joined, texts).checkpoint()
+    if not more.isEmpty():
+        joined = components(joined.select(F.col("component").alias("a"), F.col("id").alias("b")).union(more))
 
     members = (classes.join(joined, "id", "left")
                .select(*[F.col(c).alias(f"_{c}") for c in same],

@@ -43,5 +43,22 @@ def test_groups_match_brute_force(spark):
     assert found(docs) == brute_force(rows)
 
 
+def test_copies_that_are_similar_only_to_their_base(spark):
+    draw = random.Random(8)
+    base, rows = prose(draw, 300).split(), []
+    for i in range(1001):
+        copy = list(base)
+        if i != 500:
+            for k in range(7):
+                copy[10 + 40 * k + draw.randrange(30)] = f"changed{draw.random()}"
+        rows.append((i, " ".join(copy), "en", "a", 0))
+    sets = [shingle_set(r[1]) for r in rows]
+    assert all(len(s & sets[500]) >= 0.75 * len(s | sets[500]) for s in sets)
+    assert sum(len(a & b) >= 0.75 * len(a | b) for a, b in zip(sets[:500], sets[501:])) < 25
+    groups = found(spark.createDataFrame(rows, SCHEMA))
+    assert {component for _, component, _ in groups.values()} == {0}
+    assert sum(kept for _, _, kept in groups.values()) == 1
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
