@@ -38,16 +38,16 @@ ORDERS = 32
 LEAST_PREFIX = 4
 NEIGHBOURS = 4
 #: A pair is confirmed on its texts if its signatures agree in this share of
-#: values or more; at similarity 0.75 the share is below it once in 10,000 pairs.
-PLAUSIBLE = 0.60
+#: values or more; at similarity 0.75 it was in all of 39 million simulated pairs.
+PLAUSIBLE = 0.50
 
 #: Shingles in one tile of a crowd, and what a text counts besides its own.
 TILE = 1 << 18
 TEXT_WEIGHT = 100
 
 _SEEDS = mixed(np.arange(VALUES, dtype=np.uint64), 7) | np.uint64(1)
-_ORDERS = np.stack([np.random.default_rng(k).permutation(VALUES)[:2 * LEAST_PREFIX]
-                    for k in range(ORDERS)])
+#: Each order starts with values of its own.
+_ORDERS = np.stack([np.roll(np.arange(VALUES), -k * LEAST_PREFIX)[:2 * LEAST_PREFIX] for k in range(ORDERS)])
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,8 +256,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     with nothing.  Rows without id have no component and are kept.  Rows that
     repeat an id count as one document.  Other columns are ignored.
 
-    A few pairs near similarity 0.75 share no prefix in any order.  All pairs
-    that share one are compared, unless other links already
+    A pair at similarity 0.75 shares no prefix in any order once in 200,000
+    cases.  All pairs that share one are compared, unless other links already
     connect them."""
     spark = docs.sparkSession
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
