@@ -20,31 +20,62 @@ from pyspark.sql import functions as F
 from tabml.session import new_folder
 from tabml.sources.tables import read_table
 
+def _gnu(name: str, version: str, dated: str) -> tuple[str, ...]:
+    """The title of a GNU licence and the headers that it recommends for files."""
+    grant = (f"{{}} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+             f"as published by the Free Software Foundation, {{}}")
+    later = f"either version {version} of the License, or (at your option) any later version"
+    return (f"GNU {name} Version {version}, {dated}",
+            f"This work is licensed under the GNU {name}, version {version}",
+            grant.format("This program", later), grant.format("This library", later),
+            grant.format("This program", f"version {version} of the License"))
+
+
 #: SPDX identifier -> wordings by which texts declare the licence.
 NOTICES: dict[str, tuple[str, ...]] = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",
+    "AGPL-3.0": _gnu("Affero General Public License", "3", "19 November 2007"),
+    "Apache-2.0": ("Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+                   "Licensed under the Apache License, Version 2.0",
                    "Licensed under the Apache License, Version 2.0 (the License); you may not use this file "
                    "except in compliance with the License"),
-    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License",
+    "BSD-2-Clause": ("BSD 2-Clause License", "Licensed under the BSD 2-Clause License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "Licensed under the BSD 3-Clause License",
                      "Redistribution and use in source and binary forms, with or without modification, "
                      "are permitted provided that the following conditions are met"),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0",
+    "CC0-1.0": ("CC0 1.0 Universal", "Licensed under CC0 1.0",
+                "To the extent possible under law, the author has waived all copyright and related or neighboring "
+                "rights to this work"),
+    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International Public License",
+                  "Licensed under CC BY 4.0",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0",
+    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International Public License",
+                     "Licensed under CC BY-NC 4.0",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
                      "International License"),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0",
+    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International Public License",
+                     "Licensed under CC BY-SA 4.0",
                      "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
                      "International License"),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2",),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3",),
+    "GPL-1.0": _gnu("General Public License", "1", "February 1989"),
+    "GPL-2.0": _gnu("General Public License", "2", "June 1991"),
+    "GPL-3.0": _gnu("General Public License", "3", "29 June 2007"),
+    "ISC": ("ISC License",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    "LGPL-2.0": _gnu("Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "29 June 2007"),
     "MIT": ("Released under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
             "and associated documentation files, to deal in the Software without restriction"),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
+    "MPL-1.1": ("Mozilla Public License Version 1.1",
+                "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License); you may "
+                "not use this file except in compliance with the License"),
+    "MPL-2.0": ("Mozilla Public License Version 2.0",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
     "Unlicense": ("This is free and unencumbered software released into the public domain",),
 }
-SPEAKS_OF_LICENCE = r"(?i)licen[cs]e|permission is|redistribution|public domain"
+SPEAKS_OF_LICENCE = r"(?i)licen[cs]e|permission (is|to use)|cc0|redistribution|public domain|waived all copyright"
 LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)[^/]*$|/$"
 TERM = r"[a-z]+|[0-9]+"
 SIMILAR = 0.6

@@ -32,6 +32,42 @@ def test_every_notice_is_closest_to_its_own_licence():
             assert known.licence(f"Some words before.\n{text}.\nSome after.")["licence"] == name
 
 
+HEADER = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {name} as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU {name} for more details.
+
+import os
+"""
+VERBATIM = """
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed.
+"""
+
+
+def test_usual_headers_and_the_beginnings_of_licence_files():
+    known = Notices(NOTICES)
+    texts = {
+        HEADER.format(name="General Public License"): "GPL-3.0",
+        HEADER.format(name="Affero General Public License"): "AGPL-3.0",
+        HEADER.format(name="Lesser General Public License"): "LGPL-3.0",
+        f"        GNU GENERAL PUBLIC LICENSE\n         Version 3, 29 June 2007\n{VERBATIM}": "GPL-3.0",
+        f"        GNU GENERAL PUBLIC LICENSE\n         Version 1, February 1989\n{VERBATIM}": "GPL-1.0",
+        f"    GNU AFFERO GENERAL PUBLIC LICENSE\n      Version 3, 19 November 2007\n{VERBATIM}": "AGPL-3.0",
+        f"    GNU LESSER GENERAL PUBLIC LICENSE\n      Version 2.1, February 1999\n{VERBATIM}": "LGPL-2.1",
+        "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions\n": "MPL-2.0",
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n    CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM": "CC0-1.0",
+        "BSD 2-Clause License\n\nRedistribution and use in source and binary forms, with or without\nmodification, "
+        "are permitted provided that the following conditions are met:\n": "BSD-2-Clause",
+    }
+    assert {text: known.licence(text)["licence"] for text in texts} == texts
+
+
 def test_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
     assert find_licences(docs, F.col("source"), F.col("text")).count() == docs.count()
