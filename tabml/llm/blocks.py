@@ -1,7 +1,7 @@
 """Words of many texts as ranges of one byte array, hashed without a loop.
 
 Used inside Spark tasks on Arrow batches.  A block holds the bytes of some
-texts end to end, A-Z lowered.  A polynomial prefix hash over all bytes gives a
+texts end to end, A-Z lowered by default.  A polynomial prefix hash over all bytes gives a
 64-bit hash of any range in constant time.
 """
 
@@ -49,8 +49,9 @@ class Block:
     """Some texts: ``starts`` and ``ends`` of all words in bytes, and ``first``,
     the number of words before each text and, last, of all."""
 
-    def __init__(self, raw: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = WORDS):
-        self.bytes = _LOWER[raw]
+    def __init__(self, raw: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = WORDS, lower: bool = True):
+        self.bytes = _LOWER[raw] if lower else raw
+        self.offsets = offsets
         word = np.zeros(len(raw) + 2, dtype=bool)
         word[1:-1] = ~gaps[raw]
         edge = np.zeros(len(raw) + 1, dtype=bool)
@@ -67,10 +68,11 @@ class Block:
         return mixed((self._prefix[ends] - self._prefix[starts]) * inverse[starts])
 
 
-def blocks(texts: pa.Array, gaps: np.ndarray = WORDS) -> Iterator[tuple[int, int, Block]]:
+def blocks(texts: pa.Array, gaps: np.ndarray = WORDS, lower: bool = True) -> Iterator[tuple[int, int, Block]]:
     """Consecutive (from, to, block) over a text array; null is an empty text.
 
-    A block has about 2 MB, or one text if that is longer."""
+    A block has about 2 MB, or one text if that is longer.  Without ``lower``
+    the letters A-Z keep their case."""
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
     if not len(texts):
         return
@@ -80,7 +82,7 @@ def blocks(texts: pa.Array, gaps: np.ndarray = WORDS) -> Iterator[tuple[int, int
     at = 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, side="right")) - 1)
-        yield at, to, Block(raw[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at], gaps)
+        yield at, to, Block(raw[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at], gaps, lower)
         at = to
 
 
