@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -71,7 +71,7 @@ class Block:
 def blocks(texts: pa.Array, gaps: np.ndarray = WORDS, lower: bool = True) -> Iterator[tuple[int, int, Block]]:
     """Consecutive (from, to, block) over a text array; null is an empty text.
 
-    A block has about 2 MB, or one text if that is longer.  Without ``lower``
+    A block has about 0.5 MB, or one text if that is longer.  Without ``lower``
     the letters A-Z keep their case."""
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
     if not len(texts):

@@ -2,7 +2,7 @@
 
 A piece of text starts as single bytes in a linked list.  Every neighbouring
 pair that the vocabulary can merge waits in the bucket of its rank.  Bitmaps
-over the buckets, each summing up 64 words of the one below, give the lowest
+over the buckets, the upper one summing up words of the lower one, give the lowest
 rank by finding the first set bit, so a merge costs the same in a piece of ten
 bytes or ten million.  Pairs that a merge has changed stay in their bucket and
 are skipped when their turn comes.
@@ -13,14 +13,15 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from tabml.sources.tables import read_table
 
@@ -29,50 +30,49 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 REMEMBERED, REMEMBERED_LENGTH, LONG_TEXT = 500_000, 48, 1_000_000
+#: Ids that are handed on at a time.
+TOGETHER = 1 << 18
 
 
 class RankQueue:
-    """Positions in order of rank, and from left to right within a rank."""
+    """Buckets of positions by rank, the lowest rank first.
 
-    def __init__(self, ranks: int):
-        self._bitmaps = []
-        while not self._bitmaps or ranks > 1:
-            ranks = -(-ranks // 64)
-            self._bitmaps.append([0] * ranks)
+    Each bit of ``_words[i]`` is a bucket, and each bit of ``_summary`` a word that
+    has one.  Python's integers hold any number of bits, so two levels do."""
+
+    def __init__(self):
+        self._summary = 0
+        self._words: dict[int, int] = {}
         self._buckets: dict[int, list[int]] = {}
 
     def push(self, rank: int, position: int) -> None:
         bucket = self._buckets.get(rank)
         if bucket is not None:
-            heappush(bucket, position)
+            bucket.append(position)
             return
         self._buckets[rank] = [position]
-        for words in self._bitmaps:
-            at, bit = rank >> 6, rank & 63
-            occupied = words[at]
-            words[at] = occupied | 1 << bit
-            if occupied:
-                break
-            rank = at
-
-    def pop(self) -> tuple[int, int] | None:
-        if not self._buckets:
+        word = rank >> 8
+        if word in self._words:
+            self._words[word] |= 1 << (rank & 255)
+        else:
+            self._words[word] = 1 << (rank & 255)
+            self._summary |= 1 << word
+
+    def pop(self) -> tuple[int, list[int]] | None:
+        """The lowest rank and all its positions."""
+        summary = self._summary
+        if not summary:
             return None
-        rank = 0
-        for words in reversed(self._bitmaps):
-            word = words[rank]
-            rank = rank << 6 | (word & -word).bit_length() - 1
-        bucket = self._buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self._buckets[rank]
-            at = rank
-            for words in self._bitmaps:
-                words[at >> 6] &= ~(1 << (at & 63))
-                at >>= 6
-                if words[at]:
-                    break
-        return rank, position
+        word = (summary & -summary).bit_length() - 1
+        bits = self._words[word]
+        lowest = bits & -bits
+        if bits == lowest:
+            del self._words[word]
+            self._summary = summary ^ (1 << word)
+        else:
+            self._words[word] = bits ^ lowest
+        rank = word << 8 | lowest.bit_length() - 1
+        return rank, self._buckets.pop(rank)
 
 
 class Codec(dict):
@@ -89,7 +89,7 @@ class Codec(dict):
         self.tokens = [b""] * size
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
-        self._queue = RankQueue(size)
+        self._queue = RankQueue()
         self._pattern = regex.compile(pattern)
 
     def __missing__(self, piece: str) -> bytes:
@@ -104,29 +104,42 @@ class Codec(dict):
         """The ids of one piece."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        ranks, queue, n = self.ranks, self._queue, len(piece)
+        ranks, n = self.ranks, len(piece)
+        get, push, pop = ranks.get, self._queue.push, self._queue.pop
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         waiting: list[int | None] = [None] * n
-
-        def wait(left: int, end: int) -> None:
-            rank = waiting[left] = ranks.get(piece[left:end])
+        for left in range(n - 1):
+            rank = waiting[left] = get(piece[left:left + 2])
             if rank is not None:
-                queue.push(rank, left)
-
-        for i in range(n - 1):
-            wait(i, i + 2)
-        while (first := queue.pop()) is not None:
-            rank, left = first
-            if waiting[left] != rank:
-                continue
-            right = after[left]
-            end = after[left] = after[right]
-            waiting[left] = waiting[right] = None
-            if end < n:
-                before[end] = left
-                wait(left, after[end])
-            if before[left] >= 0:
-                wait(before[left], end)
+                push(rank, left)
+        while (first := pop()) is not None:
+            rank, bucket = first
+            if len(bucket) > 1:
+                bucket.sort()
+            for at, left in enumerate(bucket):
+                if waiting[left] != rank:
+                    continue
+                right = after[left]
+                end = after[left] = after[right]
+                waiting[left] = waiting[right] = None
+                lowest = rank
+                if end < n:
+                    before[end] = left
+                    new = waiting[left] = get(piece[left:after[end]])
+                    if new is not None:
+                        push(new, left)
+                        lowest = min(lowest, new)
+                previous = before[left]
+                if previous >= 0:
+                    new = waiting[previous] = get(piece[previous:end])
+                    if new is not None:
+                        push(new, previous)
+                        lowest = min(lowest, new)
+                if lowest < rank:
+                    # A merge has made a pair that comes first; the others wait again.
+                    for later in bucket[at + 1:]:
+                        push(rank, later)
+                    break
         ids, at = [], 0
         while at < n:
             ids.append(ranks[piece[at:after[at]]])
@@ -184,11 +197,42 @@ def decode(ids: Column, vocabulary: str | None = None) -> Column:
     return text(ids)
 
 
+def _tokens_and_bytes(ranks: bytes, pattern: str, text: int) -> Callable:
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(ranks, pattern)
+
+        def add(part: pa.RecordBatch, ids: list[np.ndarray]) -> pa.RecordBatch:
+            offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+            return pa.record_batch(
+                [*part.columns, pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids))),
+                 pa.array([codec.decode(x) for x in ids], pa.binary())],
+                names=[*part.schema.names, "token_ids", "decoded"])
+
+        for batch in batches:
+            start, size, ids = 0, 0, []
+            for at, value in enumerate(batch.column(text), 1):
+                ids.append(codec.encode(value.as_py() or ""))
+                size += len(ids[-1])
+                if size >= TOGETHER or at == len(batch):
+                    yield add(batch.slice(start, at - start), ids)
+                    start, size, ids = at, 0, []
+    return convert
+
+
+def with_tokens(docs: DataFrame, text: str = "text", vocabulary: str | None = None,
+                pattern: str = PATTERN) -> DataFrame:
+    """``docs`` with ``token_ids`` (see ``encode``) and ``decoded``, the bytes that
+    they stand for, from one pass over the texts.  Columns of these names are
+    replaced."""
+    docs = docs.drop("token_ids", "decoded")
+    schema = StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType())),
+                         StructField("decoded", BinaryType())])
+    return docs.mapInArrow(_tokens_and_bytes(_read(vocabulary), pattern, docs.columns.index(text)), schema)
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents and decode them again, with digests of both."""
-    docs = read_table(spark, folder, "documents")
-    encoded = docs.select("doc_id", encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"))
+    return with_tokens(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

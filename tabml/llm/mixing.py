@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabml.llm.text import BLANK, WORD, count_words
+from tabml.llm.text import count_words
 from tabml.session import shuffle_partitions
 from tabml.sources.tables import read_table
 
@@ -95,17 +95,12 @@ def mix(docs: DataFrame, size: Column, source: str = "source", key: str = "doc_i
             .drop("_source", "_piece", "_range", "_draw", "_offset", "_before", "_epochs"))
 
 
-def take(mixed: DataFrame, text: str = "text") -> DataFrame:
-    """The mixed documents themselves: each row as often as ``taken`` holds its
-    size, and once more with its first words if a part is left over."""
-    part = F.col("taken") % F.greatest("size", F.lit(1))
-    whole = F.floor(F.col("taken") / F.greatest("size", F.lit(1)))
-    copies = F.when(whole + (part > 0).cast("int") > 0,
-                    F.sequence(F.lit(1), whole + (part > 0).cast("int")))
-    pieces = F.regexp_extract_all(F.col(text), F.lit(f"{BLANK}*{WORD}"), F.lit(0))
-    head = F.array_join(F.slice(pieces, F.lit(1), part.cast("int")), "")
-    return (mixed.withColumn("_copy", F.explode(copies))
-            .withColumn(text, F.when(F.col("_copy") > whole, head).otherwise(F.col(text)))
+def take(mixed: DataFrame) -> DataFrame:
+    """The mixed documents themselves: each whole row as often as ``taken`` holds
+    its size.  The document at which a source meets its target goes on once more
+    if at least half of it was taken."""
+    copies = F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + 0.5).cast("int")
+    return (mixed.withColumn("_copy", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
             .drop("_copy"))
 
 

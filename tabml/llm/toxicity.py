@@ -13,7 +13,7 @@ a probability.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +22,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm.blocks import LETTERS, blocks
+from tabml.llm.blocks import LETTERS, Block, blocks
+from tabml.llm.labelled import draw_labels, join_labels
 from tabml.sources.tables import read_table
 
-#: Words are counted in this many hash bins, so the model's size has a bound.
-BINS = 1 << 18
+#: The model is fitted on at most this many labelled texts.
+FITTED_TEXTS = 50_000
 #: Texts that the prior adds to each word, spread over the labels as all
 #: words are; standard errors that a score gives up; and what each word costs,
 #: so that sums fall outside toxic passages.
@@ -36,47 +37,62 @@ PASSAGE = "array<struct<first:int,last:int,score:double>>"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word scores by bin, the decay rate of chance sums, and the calibration."""
+    """Words (hashes, ascending) that tell toxic texts from others, their scores,
+    the decay rate of chance sums, and the calibration."""
 
+    words: np.ndarray
     scores: np.ndarray
     decay: float
     slope: float = 1.0
     intercept: float = -3.0
 
+    def score(self, words: np.ndarray) -> np.ndarray:
+        """The score of each word; words that the model does not know only cost."""
+        if not len(self.words):
+            return np.full(len(words), -COST)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, self.scores[at], -COST)
 
-def _bins(block) -> np.ndarray:
-    return (block.hashes(block.starts, block.ends) >> np.uint64(46)).astype(np.int64)
+
+def _words(block: Block) -> np.ndarray:
+    return block.hashes(block.starts, block.ends).view(np.int64)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """text, label -> texts of either label that have a word of each bin, summed per task."""
-    counts = np.zeros((2, BINS), dtype=np.int64)
+    """text, label -> for each word of a block, how many texts of either label have it"""
     for batch in batches:
-        labels = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+        labels = batch.column(1).to_numpy(zero_copy_only=False)
         for at, to, block in blocks(batch.column(0), LETTERS):
-            text = np.repeat(np.arange(at, to), np.diff(block.first))
-            text, bins = np.divmod(np.unique(text * BINS + _bins(block)), BINS)
-            for label in (0, 1):
-                counts[label] += np.bincount(bins[labels[text] == label], minlength=BINS)
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch([pa.array(seen), pa.array(counts[0, seen]), pa.array(counts[1, seen])],
-                          names=["bin", "clean", "toxic"])
-
-
-def word_scores(clean: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """The score of each bin, and the decay rate: the positive number at which
-    the mean of exp(rate * score) over words of clean texts is 1."""
-    share = (clean.sum() + 1) / (clean.sum() + toxic.sum() + 2)
-    clean, toxic = clean + PRIOR * share, toxic + PRIOR * (1 - share)
-    change = np.log(toxic / toxic.sum()) - np.log(clean / clean.sum())
-    error = np.sqrt(1 / clean + 1 / toxic)
-    scores = np.sign(change) * np.maximum(np.abs(change) - CAUTION * error, 0) - COST
-    share = clean / clean.sum()
+            words, text = _words(block), np.repeat(np.arange(at, to), np.diff(block.first))
+            order = np.lexsort((text, words))
+            words, text = words[order], text[order]
+            first = np.ones(len(words), dtype=bool)
+            first[1:] = (words[1:] != words[:-1]) | (text[1:] != text[:-1])
+            words, own = np.unique(words[first], return_inverse=True)
+            toxic = np.bincount(own, labels[text[first]], len(words)).astype(np.int64)
+            yield pa.record_batch([pa.array(words), pa.array(np.bincount(own, minlength=len(words)) - toxic),
+                                   pa.array(toxic)], names=["word", "clean", "toxic"])
+
+
+def _telling_words(counts: DataFrame) -> ToxicityModel:
+    """The words whose share among toxic texts differs from that among others by
+    more than ``CAUTION`` standard errors, and the decay rate: the positive number
+    at which the mean of exp(rate * score) over words of clean texts is 1."""
+    n, n_clean, n_toxic = (x or 0 for x in counts.agg(F.count("*"), F.sum("clean"), F.sum("toxic")).first())
+    part = (n_clean + 1) / (n_clean + n_toxic + 2)
+    clean, toxic = F.col("clean") + PRIOR * part, F.col("toxic") + PRIOR * (1 - part)
+    all_clean, all_toxic = n_clean + PRIOR * part * n + 1e-9, n_toxic + PRIOR * (1 - part) * n + 1e-9
+    change = F.log(toxic / all_toxic) - F.log(clean / all_clean)
+    beyond = F.abs(change) - CAUTION * F.sqrt(1 / clean + 1 / toxic)
+    told = (counts.where(beyond > 0).select("word", (F.signum(change) * beyond - COST).alias("score"),
+                                            (clean / all_clean).alias("share")).toArrow().sort_by("word"))
+    words, scores, share = (c.to_numpy() for c in told.columns)
     low, high = 0.0, 8.0
     for _ in range(50):
         middle = (low + high) / 2
-        low, high = (middle, high) if share @ np.exp(middle * scores) < 1 else (low, middle)
-    return scores, max(low, 0.05)
+        mean = share @ np.exp(middle * scores) + (1 - share.sum()) * np.exp(-middle * COST)
+        low, high = (middle, high) if mean < 1 else (low, middle)
+    return ToxicityModel(words, scores, max(low, 0.05))
 
 
 def segments(scores: Sequence[float]) -> list[tuple[int, int, float]]:
@@ -109,7 +125,7 @@ def _find(model: ToxicityModel) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, to, block in blocks(batch.column(1), LETTERS):
-                scores = model.scores[_bins(block)]
+                scores = model.score(_words(block))
                 passages, evidence = [], []
                 for start, end in zip(block.first[:-1], block.first[1:]):
                     own = scores[start:end]
@@ -131,28 +147,31 @@ def _evidence(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     return texts.mapInArrow(_find(model), f"id long, passages {PASSAGE}, evidence double")
 
 
+def _flat(evidence: str) -> Column:
+    """The scale on which evidence is turned into a probability."""
+    return F.asinh(evidence)
+
+
 def fit_toxicity(texts: DataFrame, labels: DataFrame, calibrate: Column) -> ToxicityModel:
-    """Learn from all labelled texts: ``texts`` (id, text), ``labels`` (id, toxic).
-
-    Rows for which ``calibrate`` (on id) holds set the probability, the others
-    the word scores.  Null labels are left out.  Without labels of both kinds
-    the model keeps its default calibration."""
-    known = labels.where("toxic in (0, 1) and id is not null").select("id", F.col("toxic").cast("int"))
-    counts = (texts.where(~calibrate).join(known.where(~calibrate), "id").select("text", "toxic")
-              .mapInArrow(_count, "bin long, clean long, toxic long")
-              .groupBy("bin").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())
-    clean, toxic = np.zeros(BINS), np.zeros(BINS)
-    clean[counts["bin"].to_numpy()] = counts["clean"].to_numpy()
-    toxic[counts["bin"].to_numpy()] = counts["toxic"].to_numpy()
-    model = ToxicityModel(*word_scores(clean, toxic))
-    judged = (_evidence(texts.where(calibrate).join(known.where(calibrate), "id").select("id", "text"), model)
-              .join(known, "id")
-              .select(array_to_vector(F.array(F.asinh("evidence"))).alias("features"), F.col("toxic").cast("double").alias("label"))
+    """Learn from labelled texts: ``texts`` (id, text), ``labels`` (id, toxic).
+
+    At most 50,000 labelled ids are used, chosen by hash; texts are never shuffled.
+    Ids for which ``calibrate`` (on id) holds set the probability, the others the
+    word scores.  Null and contradicting labels are left out, repeated ones count
+    once.  Without labels of both kinds the model keeps its default calibration."""
+    drawn = draw_labels(labels.select("id", F.col("toxic").alias("label")), FITTED_TEXTS).checkpoint()
+    counts = (join_labels(texts, drawn.where(~calibrate)).select("text", "label")
+              .mapInArrow(_count, "word long, clean long, toxic long")
+              .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).checkpoint())
+    model = _telling_words(counts)
+    judged = (_evidence(join_labels(texts, drawn.where(calibrate)).select("id", "text"), model)
+              .join(F.broadcast(drawn), "id")
+              .select(array_to_vector(F.array(_flat("evidence"))).alias("features"), F.col("label").cast("double"))
               .checkpoint())
     if judged.select("label").distinct().count() < 2:
         return model
     fitted = LogisticRegression(regParam=0.001, maxIter=50).fit(judged)
-    return ToxicityModel(model.scores, model.decay, float(fitted.coefficients[0]), float(fitted.intercept))
+    return replace(model, slope=float(fitted.coefficients[0]), intercept=float(fitted.intercept))
 
 
 def score_toxicity(texts: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -160,12 +179,14 @@ def score_toxicity(texts: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Passages are word positions, last included.  Null and blank texts have none
     and get the score of a text without toxic passages."""
-    score = 1 / (1 + F.exp(-(F.lit(model.slope) * F.asinh("evidence") + F.lit(model.intercept))))
+    score = 1 / (1 + F.exp(-(F.lit(model.slope) * _flat("evidence") + F.lit(model.intercept))))
     return _evidence(texts.select("id", "text"), model).withColumn("score", score)
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Score all documents with a model that never saw a fifth of the labels."""
+    """Score all documents with a model that never saw a fifth of the labels.
+
+    ``held_out`` marks that fifth; it is null for documents without id."""
     fifth = F.crc32(F.col("id").cast("string").cast("binary")) % 5
     texts = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
     labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("id"), "toxic")

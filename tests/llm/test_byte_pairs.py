@@ -1,4 +1,5 @@
 import base64
+import hashlib
 import os
 import random
 
@@ -7,7 +8,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from samples import odd_documents
 
-from tabml.llm.byte_pairs import PATTERN, VOCABULARY, Codec, RankQueue, decode, encode
+from tabml.llm.byte_pairs import PATTERN, VOCABULARY, Codec, RankQueue, decode, encode, encode_documents, with_tokens
 
 
 @pytest.fixture(scope="module")
@@ -22,17 +23,18 @@ def peer(vocabulary):
     return tiktoken.Encoding("peer", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def test_queue_gives_the_lowest_rank_then_the_leftmost_position():
+def test_queue_gives_all_positions_of_the_lowest_rank():
     draw = random.Random(1)
-    queue, waiting = RankQueue(300_000), []
+    queue, waiting = RankQueue(), {}
     for _ in range(3_000):
         if waiting and draw.random() < 0.45:
-            assert queue.pop() == waiting.pop(0)
+            rank = min(waiting)
+            assert queue.pop() == (rank, waiting.pop(rank))
         else:
-            entry = (draw.choice([draw.randrange(300_000), draw.randrange(70)]), draw.randrange(1_000))
-            queue.push(*entry)
-            waiting = sorted([*waiting, entry])
-    assert [queue.pop() for _ in waiting] == waiting
+            rank, position = draw.choice([draw.randrange(300_000), draw.randrange(70)]), draw.randrange(1_000)
+            queue.push(rank, position)
+            waiting.setdefault(rank, []).append(position)
+    assert [queue.pop() for _ in list(waiting)] == sorted(waiting.items())
     assert queue.pop() is None
 
 
@@ -53,5 +55,18 @@ def test_long_pieces_and_random_text(vocabulary, peer):
         assert codec.encode(text).tolist() == peer.encode_ordinary(text)
 
 
+def test_ids_and_bytes_from_one_pass(spark, peer, tmp_path):
+    docs = odd_documents(spark).withColumn("decoded", F.lit("replaced"))
+    for r in with_tokens(docs).collect():
+        assert (r.token_ids, bytes(r.decoded)) == (peer.encode_ordinary(r.text or ""), (r.text or "").encode())
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    assert {tuple(r) for r in encode_documents(spark, str(tmp_path)).collect()} == {
+        (i, len(peer.encode_ordinary(t)), sha(" ".join(map(str, peer.encode_ordinary(t))).encode()), sha(t.encode()))
+        for i, t in texts.items()}
+
+
 def test_empty_table(spark):
+    assert with_tokens(odd_documents(spark).where("false")).count() == 0
     assert odd_documents(spark).where("false").select(encode(F.col("text"))).count() == 0
