@@ -22,10 +22,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and all without id."""
-    dropped = (near_duplicates.near_duplicates(docs).groupBy("doc_id")
-               .agg(F.bool_or("kept").alias("kept")).where("not kept"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates, and all without id.
+
+    Of rows that repeat both id and text one is kept."""
+    found = (near_duplicates.near_duplicates(docs).groupBy("doc_id")
+             .agg(F.bool_or("kept").alias("_kept"), F.count("*").alias("_rows"))
+             .where("doc_id is not null and (not _kept or _rows > 1)").checkpoint())
+    once = docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.join(found.where("_kept"), "doc_id", "left_semi").select(docs.columns)
+    return once.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,18 +42,16 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or cut sources so that their word counts meet their targets."""
-    mixed = mixing.take(mixing.mix(docs, count_words(F.col("text"))))
-    return (mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(docs.columns))
+    """Repeat or leave out documents so that the sources' word counts meet their targets."""
+    return mixing.take(mixing.mix(docs, count_words(F.col("text")))).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of every document, and whether they decode to its text."""
-    encoded = docs.withColumn("token_ids", byte_pairs.encode(F.col("text")))
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids",
-                          (byte_pairs.decode(F.col("token_ids")) == text).alias("round_trip"))
+    return byte_pairs.with_tokens(docs.select("doc_id", "lang", "source", "text")).select(
+        "doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids",
+        (F.col("decoded") == text).alias("round_trip"))
 
 
 STAGES = [
