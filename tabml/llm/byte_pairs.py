@@ -1,9 +1,9 @@
 """Byte-level BPE with a queue of merge ranks.
 
 A piece of text starts as single bytes in a linked list.  Every neighbouring
-pair that the vocabulary can merge waits in the bucket of its rank.  Bitmaps
-over the buckets, the upper one summing up words of the lower one, give the lowest
-rank by finding the first set bit, so a merge costs the same in a piece of ten
+pair that the vocabulary can merge waits in the bucket of its rank.  A bitmap over
+the buckets, and one over the words of the first, give the lowest rank by finding
+the first set bit, so a merge costs the same in a piece of ten
 bytes or ten million.  Pairs that a merge has changed stay in their bucket and
 are skipped when their turn comes.
 """
@@ -15,6 +15,7 @@ import os
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -34,47 +35,6 @@ REMEMBERED, REMEMBERED_LENGTH, LONG_TEXT = 500_000, 48, 1_000_000
 TOGETHER = 1 << 18
 
 
-class RankQueue:
-    """Buckets of positions by rank, the lowest rank first.
-
-    Each bit of ``_words[i]`` is a bucket, and each bit of ``_summary`` a word that
-    has one.  Python's integers hold any number of bits, so two levels do."""
-
-    def __init__(self):
-        self._summary = 0
-        self._words: dict[int, int] = {}
-        self._buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets.get(rank)
-        if bucket is not None:
-            bucket.append(position)
-            return
-        self._buckets[rank] = [position]
-        word = rank >> 8
-        if word in self._words:
-            self._words[word] |= 1 << (rank & 255)
-        else:
-            self._words[word] = 1 << (rank & 255)
-            self._summary |= 1 << word
-
-    def pop(self) -> tuple[int, list[int]] | None:
-        """The lowest rank and all its positions."""
-        summary = self._summary
-        if not summary:
-            return None
-        word = (summary & -summary).bit_length() - 1
-        bits = self._words[word]
-        lowest = bits & -bits
-        if bits == lowest:
-            del self._words[word]
-            self._summary = summary ^ (1 << word)
-        else:
-            self._words[word] = bits ^ lowest
-        rank = word << 8 | lowest.bit_length() - 1
-        return rank, self._buckets.pop(rank)
-
-
 class Codec(dict):
     """A vocabulary; as a dict, pieces of text and their ids as packed ints.
 
@@ -89,7 +49,8 @@ class Codec(dict):
         self.tokens = [b""] * size
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
-        self._queue = RankQueue()
+        #: A bit for each rank; all are clear between pieces.
+        self._bits = [0] * ((size >> 8) + 1)
         self._pattern = regex.compile(pattern)
 
     def __missing__(self, piece: str) -> bytes:
@@ -104,42 +65,49 @@ class Codec(dict):
         """The ids of one piece."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        ranks, n = self.ranks, len(piece)
-        get, push, pop = ranks.get, self._queue.push, self._queue.pop
+        ranks, n, bits = self.ranks, len(piece), self._bits
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         waiting: list[int | None] = [None] * n
-        for left in range(n - 1):
-            rank = waiting[left] = get(piece[left:left + 2])
-            if rank is not None:
-                push(rank, left)
-        while (first := pop()) is not None:
-            rank, bucket = first
-            if len(bucket) > 1:
-                bucket.sort()
-            for at, left in enumerate(bucket):
-                if waiting[left] != rank:
+        buckets: dict[int, list[int]] = {}
+        get, summary = ranks.get, 0
+        pairs = [(left, left + 2) for left in range(n - 1)]
+        while True:
+            for left, end in pairs:
+                rank = waiting[left] = get(piece[left:end])
+                if rank is None:
+                    continue
+                if rank in buckets:
+                    heappush(buckets[rank], left)
                     continue
-                right = after[left]
-                end = after[left] = after[right]
-                waiting[left] = waiting[right] = None
-                lowest = rank
-                if end < n:
-                    before[end] = left
-                    new = waiting[left] = get(piece[left:after[end]])
-                    if new is not None:
-                        push(new, left)
-                        lowest = min(lowest, new)
-                previous = before[left]
-                if previous >= 0:
-                    new = waiting[previous] = get(piece[previous:end])
-                    if new is not None:
-                        push(new, previous)
-                        lowest = min(lowest, new)
-                if lowest < rank:
-                    # A merge has made a pair that comes first; the others wait again.
-                    for later in bucket[at + 1:]:
-                        push(rank, later)
+                buckets[rank] = [left]
+                word = rank >> 8
+                if not bits[word]:
+                    summary |= 1 << word
+                bits[word] |= 1 << (rank & 255)
+            while summary:
+                word = (summary & -summary).bit_length() - 1
+                lowest = bits[word] & -bits[word]
+                rank = (word << 8) + lowest.bit_length() - 1
+                bucket = buckets[rank]
+                left = heappop(bucket)
+                if not bucket:
+                    del buckets[rank]
+                    bits[word] ^= lowest
+                    if not bits[word]:
+                        summary ^= 1 << word
+                if waiting[left] == rank:
                     break
+            else:
+                break
+            right = after[left]
+            end = after[left] = after[right]
+            waiting[left] = waiting[right] = None
+            pairs = []
+            if end < n:
+                before[end] = left
+                pairs.append((left, after[end]))
+            if before[left] >= 0:
+                pairs.append((before[left], end))
         ids, at = [], 0
         while at < n:
             ids.append(ranks[piece[at:after[at]]])

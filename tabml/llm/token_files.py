@@ -35,42 +35,50 @@ TOKENIZER, END = "word_bpe_49k.json", 2
 #: The dictionary is trained on this many documents of at most this many bytes.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES, DICTIONARY_BYTES = 1_000, 8_192, 65_536
 BLOCK_BYTES, REMEMBERED, REMEMBERED_LENGTH = 1 << 20, 500_000, 48
-#: Texts that are encoded together.
-TOGETHER = 512
 BLOCKS = ("shard int, block int, dictionary string, doc_ids array<long>, n_tokens array<int>, "
           "offsets array<int>, frames binary")
 
 
+def _bare(word: str) -> str:
+    """The part of a word whose ids stand for themselves: lower case, no last mark."""
+    if not word.isascii():
+        return word
+    return (word[:-1] if word[-1:] in (".", ",") and word[-2:-1].isalpha() else word).lower()
+
+
 class Words(dict):
     """Words and their packed ids.
 
-    The tokenizer splits at white space before it merges, so a text's ids are
-    those of its space-separated words in turn.  New words of many texts are
-    encoded together.  When too many are known, all are forgotten."""
+    The tokenizer lowers letters and splits at white space and before a last full
+    stop or comma, then merges.  So a text's ids are those of its space-separated
+    words in turn, and a word's those of its bare form and its mark."""
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(tokenizer)
 
-    def encode(self, texts: Sequence[str | None], end: int) -> list[bytes]:
-        """The packed ids of each text, followed by ``end``."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in self})
-        if len(self) + len(new) > REMEMBERED:
-            self.clear()
-            new = list({word for words in split for word in words})
-        for encoding, word in zip(self._tokenizer.encode_batch_fast(new, add_special_tokens=False), new):
-            self[word] = array("I", encoding.ids).tobytes()
-        last = array("I", [end]).tobytes()
-        packed = [b"".join(map(self.__getitem__, words)) + last for words in split]
-        for word in new:
-            if len(word) > REMEMBERED_LENGTH:
-                del self[word]
-        return packed
+    def __missing__(self, word: str) -> bytes:
+        bare = _bare(word)
+        if bare == word:
+            ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        else:
+            ids = self[bare] if len(bare) == len(word) else self[bare] + self[word[-1]]
+        if len(word) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def encode(self, text: str | None, end: int) -> bytes:
+        """The packed ids of a text, followed by ``end``."""
+        words = (text or "").replace("\n", " ").split(" ")
+        return b"".join(map(self.__getitem__, words)) + array("I", [end]).tobytes()
 
 
 @lru_cache(maxsize=2)
 def _words(tokenizer: str) -> Words:
+    # Tasks already use all cores.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Words(tokenizer)
 
 
@@ -101,10 +109,11 @@ def _block_writer(tokenizer: str, dictionary: bytes, end: int) -> Callable:
             return pa.record_batch([pa.array([v], k) for v, k in zip(row, kinds)],
                                    names=["shard", "block", "dictionary", "doc_ids", "n_tokens", "offsets", "frames"])
 
-        for part in (b.slice(at, TOGETHER) for b in batches for at in range(0, len(b), TOGETHER)):
-            for id, packed in zip(part.column(0).to_pylist(), words.encode(part.column(1).to_pylist(), end)):
+        for batch in batches:
+            for id, text in zip(batch.column(0), batch.column(1)):
+                packed = words.encode(text.as_py(), end)
                 frames.append(press.compress(packed))
-                ids.append(id)
+                ids.append(id.as_py())
                 counts.append(len(packed) // 4)
                 offsets.append(offsets[-1] + len(frames[-1]))
                 if offsets[-1] >= BLOCK_BYTES:
@@ -134,7 +143,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | None = None, end
               .orderBy(draw, "id").limit(SAMPLE_DOCUMENTS))
     sample = (short.join(F.broadcast(chosen), "id").select("id", "text").distinct()
               .orderBy("id", "text").limit(SAMPLE_DOCUMENTS).collect())
-    dictionary = train_dictionary(_words(model).encode([r.text for r in sample], end))
+    dictionary = train_dictionary([_words(model).encode(r.text, end) for r in sample])
     (spark.createDataFrame([(hashlib.sha256(dictionary).hexdigest(), dictionary)], "hash string, dictionary binary")
      .coalesce(1).write.parquet(f"{folder}/dictionary"))
     (rows.repartitionByRange(shuffle_partitions(spark), "id").sortWithinPartitions("id", "text")

@@ -8,7 +8,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from samples import odd_documents
 
-from tabml.llm.byte_pairs import PATTERN, VOCABULARY, Codec, RankQueue, decode, encode, encode_documents, with_tokens
+from tabml.llm.byte_pairs import PATTERN, VOCABULARY, Codec, decode, encode, encode_documents, with_tokens
 
 
 @pytest.fixture(scope="module")
@@ -23,21 +23,6 @@ def peer(vocabulary):
     return tiktoken.Encoding("peer", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def test_queue_gives_all_positions_of_the_lowest_rank():
-    draw = random.Random(1)
-    queue, waiting = RankQueue(), {}
-    for _ in range(3_000):
-        if waiting and draw.random() < 0.45:
-            rank = min(waiting)
-            assert queue.pop() == (rank, waiting.pop(rank))
-        else:
-            rank, position = draw.choice([draw.randrange(300_000), draw.randrange(70)]), draw.randrange(1_000)
-            queue.push(rank, position)
-            waiting.setdefault(rank, []).append(position)
-    assert [queue.pop() for _ in list(waiting)] == sorted(waiting.items())
-    assert queue.pop() is None
-
-
 def test_same_ids_as_a_peer_library_and_exact_round_trip(spark, peer):
     ids = encode(F.col("text"))
     rows = odd_documents(spark).withColumn("ids", ids).withColumn("back", decode(F.col("ids"))).collect()
@@ -49,7 +34,7 @@ def test_same_ids_as_a_peer_library_and_exact_round_trip(spark, peer):
 
 def test_long_pieces_and_random_text(vocabulary, peer):
     codec, draw = Codec(vocabulary), random.Random(2)
-    texts = ["".join(draw.choices("abcde", k=30_000)), "é" * 4_001, " " * 3_000 + "x", "<|endoftext|>"]
+    texts = ["".join(draw.choices("abcde", k=30_000)), "é" * 4_001, " " * 3_000 + "x", "ab" * 20_001, "thethe" * 500, "<|endoftext|>"]
     texts += ["".join(draw.choices("aAtheing 'sl12.\n\t\x85\x1c　é世😀", k=60)) for _ in range(300)]
     for text in texts:
         assert codec.encode(text).tolist() == peer.encode_ordinary(text)

@@ -1,11 +1,12 @@
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
 from samples import odd_documents
 from tokenizers import Tokenizer
 
-from tabml.llm.token_files import END, TOKENIZER, read_tokens, write_tokens
+from tabml.llm.token_files import END, TOKENIZER, Words, read_tokens, write_tokens
 from tabml.session import new_folder
 
 
@@ -33,3 +34,13 @@ def test_repeated_and_null_ids_and_empty_tables(spark):
         folder = new_folder(spark, "token-test")
         write_tokens(rows, folder)
         assert read_tokens(spark, folder).count() == rows.count()
+
+
+def test_words_give_the_ids_of_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+        model = file.read()
+    peer, words, draw = Tokenizer.from_str(model), Words(model), random.Random(7)
+    texts = ["".join(draw.choices("abTHE'sl.,,.  12!\n\té\u0130Σ\x85<|>-", k=40)) for _ in range(3_000)]
+    texts += ["a.", "A,", ".", ",", "..", "a.,", "a1.", "don't.", "it's,", "<|endoftext|>.", "x<|endoftext|>,"]
+    for text in texts:
+        assert np.frombuffer(words.encode(text, END), "<u4").tolist() == [*peer.encode(text, add_special_tokens=False).ids, END], text
