@@ -25,12 +25,16 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Keep one document of each group of near duplicates, and all without id.
 
     Of rows that repeat both id and text one is kept."""
-    found = (near_duplicates.near_duplicates(docs).groupBy("doc_id")
-             .agg(F.bool_or("kept").alias("_kept"), F.count("*").alias("_rows"))
-             .where("doc_id is not null and (not _kept or _rows > 1)").checkpoint())
-    once = docs.join(found, "doc_id", "left_anti").select(docs.columns)
-    repeated = docs.join(found.where("_kept"), "doc_id", "left_semi").select(docs.columns)
-    return once.union(repeated.dropDuplicates(["doc_id", "text"]))
+    work = new_folder(spark, "near-duplicates")
+    (near_duplicates.near_duplicates(docs).groupBy("doc_id")
+     .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+     .where("doc_id is not null and (not kept or rows > 1)").write.parquet(f"{work}/found"))
+    found = spark.read.parquet(f"{work}/found")
+    # A table of its own, so that its small size is known and texts need not move.
+    found.where("kept").select("doc_id").write.parquet(f"{work}/repeated")
+    repeated = docs.join(spark.read.parquet(f"{work}/repeated"), "doc_id", "left_semi").select(docs.columns)
+    return (docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+            .union(repeated.dropDuplicates(["doc_id", "text"])))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
