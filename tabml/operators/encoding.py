@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabml.operators.prefix import rank_within
@@ -85,6 +85,20 @@ def label_indexer(label_text: str, positive: str, negative: str,
                                           outputCol=output, handleInvalid="error")
 
 
+def rarer_is_positive(rows: DataFrame, text: str, counted: Column, output: str = "label") -> tuple[DataFrame, str]:
+    """Add a 0.0 / 1.0 label for a text column; also return the positive text.
+
+    The text that is rarer among ``counted`` rows is 1.0, on equal counts the one
+    that comes later by code point.  Raises ValueError unless the column holds
+    exactly two texts, nulls included."""
+    texts = rows.groupBy(text).agg(F.count_if(counted).alias("n")).limit(3).collect()
+    if len(texts) != 2 or any(r[0] is None for r in texts):
+        raise ValueError(f"{text} must hold exactly two texts, found {'three or more' if len(texts) > 2 else [r[0] for r in texts]}")
+    texts.sort(key=lambda r: r[0], reverse=True)
+    positive = min(texts, key=lambda r: r["n"])[0]
+    return rows.withColumn(output, (F.col(text) == F.lit(positive)).cast("double")), positive
+
+
 def stack_categories(df: DataFrame, spec: FeatureSpec = INCOME_SPEC,
                      keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per input row and categorical feature: feature, category."""

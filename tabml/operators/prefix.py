@@ -41,7 +41,7 @@ def _sort_columns(order: Sequence[tuple[str, bool]]) -> list[Column]:
 def segmented_scan(df: DataFrame, keys: Sequence[str],
                    order: Sequence[tuple[str, bool]],
                    sums: Sequence[str] = (), leads: Sequence[str] = (),
-                   n_blocks: int | None = None) -> DataFrame:
+                   n_blocks: int | None = None, maxima: Sequence[str] = ()) -> DataFrame:
     """Add running sums, next-row values and positions within each group.
 
     ``keys`` name the group columns (non-null), ``order`` is a list of
@@ -49,7 +49,8 @@ def segmented_scan(df: DataFrame, keys: Sequence[str],
     every column ``c`` in ``sums`` the result has ``cum_c`` (inclusive running
     sum) and ``total_c`` (group total); for every column in ``leads`` it has
     ``next_c``, the value on the following row of the group (null on the last
-    row).  ``position`` is the 1-based row number and ``group_rows`` the group
+    row); for every column in ``maxima`` it has ``earlier_c``, the greatest value on
+    the rows before (null on the first).  ``position`` is the 1-based row number and ``group_rows`` the group
     size.  ``leads`` needs all order directions to be equal.
     """
     keys = list(keys)
@@ -63,6 +64,7 @@ def segmented_scan(df: DataFrame, keys: Sequence[str],
 
     block_aggs = [F.count(F.lit(1)).alias("_b_rows")]
     block_aggs += [F.sum(c).alias(f"_b_sum_{c}") for c in sums]
+    block_aggs += [F.max(c).alias(f"_b_max_{c}") for c in maxima]
     if leads:
         pick = F.min_by if order[0][1] else F.max_by
         order_key = F.struct(*[F.col(c) for c, _ in order])
@@ -79,6 +81,8 @@ def segmented_scan(df: DataFrame, keys: Sequence[str],
         offsets.append(F.coalesce(F.sum(f"_b_sum_{c}").over(before), F.lit(0))
                        .alias(f"_o_sum_{c}"))
         offsets.append(F.sum(f"_b_sum_{c}").over(by_group).alias(f"total_{c}"))
+    for c in maxima:
+        offsets.append(F.max(f"_b_max_{c}").over(before).alias(f"_o_max_{c}"))
     for c in leads:
         offsets.append(F.lead(F.col("_b_first")[c]).over(ordered).alias(f"_o_next_{c}"))
     block_offsets = blocks.select(*keys, BLOCK, *offsets)
@@ -92,7 +96,10 @@ def segmented_scan(df: DataFrame, keys: Sequence[str],
     for c in leads:
         out = out.withColumn(f"next_{c}",
                              F.coalesce(F.lead(c).over(in_slice), F.col(f"_o_next_{c}")))
-    drop = [BLOCK, "_o_rows"] + [f"_o_sum_{c}" for c in sums] + [f"_o_next_{c}" for c in leads]
+    for c in maxima:
+        earlier = F.max(c).over(in_slice.rowsBetween(Window.unboundedPreceding, -1))
+        out = out.withColumn(f"earlier_{c}", F.greatest(F.col(f"_o_max_{c}"), earlier))
+    drop = [BLOCK, "_o_rows"] + [f"_o_max_{c}" for c in maxima] + [f"_o_sum_{c}" for c in sums] + [f"_o_next_{c}" for c in leads]
     return out.drop(*drop)
 
 

@@ -107,24 +107,48 @@ def roc_plot_points(hist: DataFrame, keys: Sequence[str], max_points: int = 1000
                     n_blocks: int | None = None) -> DataFrame:
     """A bounded set of exact curve points for plotting.
 
-    A group whose curve has at most ``max_points + 1`` points keeps them all.
-    Otherwise the cumulative row count ``tp + fp`` is cut into ``max_points``
-    equal bands and the last point of every band is kept, with the start
-    point and the last point, so at most ``max_points + 2`` points remain and
-    each is a point of the exact curve.
+    The cumulative row count ``tp + fp`` is cut into ``max_points`` equal bands.
+    The first and the last point of every band are kept, with the start point, so
+    at most ``2 * max_points + 2`` points remain.  Each is a point of the exact
+    curve, and between two of them that are not neighbours there the count grows
+    by less than one band.  Short curves stay whole.
     """
     scan = curve_scan(hist, keys, n_blocks)
-    total = F.col("P") + F.col("N")
-    band = F.floor((F.col("tp") + F.col("fp")) * F.lit(max_points) / total)
-    next_band = F.floor((F.col("tp") + F.col("fp") + F.col("next_pos") + F.col("next_neg"))
-                        * F.lit(max_points) / total)
-    keep = ((F.col("points") <= max_points + 1) | F.col("next_pos").isNull()
-            | (band != next_band))
-    pts = scan.where(keep).select(*keys, F.col("score").alias("threshold"), "tp", "fp",
-                                  *_rates(F.col("tp"), F.col("fp")))
+
+    def band(count):
+        return F.floor(count * F.lit(max_points) / (F.col("P") + F.col("N")))
+    count = F.col("tp") + F.col("fp")
+    first = band(count) != band(count - F.col("pos") - F.col("neg"))
+    last = F.col("next_pos").isNull() | (band(count) != band(count + F.col("next_pos") + F.col("next_neg")))
+    pts = scan.where((F.col("points") <= max_points + 1) | first | last).select(
+        *keys, F.col("score").alias("threshold"), "tp", "fp", *_rates(F.col("tp"), F.col("fp")))
     return _start_points(scan, keys).unionByName(pts)
 
 
+def auc_with_error(hist: DataFrame, keys: Sequence[str], n_blocks: int | None = None) -> DataFrame:
+    """keys -> auc, std_error.
+
+    The placement of a positive is the share of negatives that score lower, that
+    of a negative the share of positives that score higher, ties counting one
+    half.  Both have the AUC as their mean; the standard error adds their sample
+    variances, each divided by the number of its rows.  It is null when a class
+    has fewer than two rows.  Only the order of scores matters."""
+    scan = curve_scan(hist, keys, n_blocks)
+    lower = F.try_divide(F.col("N") - F.col("fp") + F.col("neg") / 2, F.col("N"))
+    higher = F.try_divide(F.col("tp") - F.col("pos") / 2, F.col("P"))
+    sums = {"_v": F.col("pos") * lower, "_vv": F.col("pos") * lower * lower,
+            "_w": F.col("neg") * higher, "_ww": F.col("neg") * higher * higher}
+    agg = scan.groupBy(*keys).agg(F.max("P").alias("P"), F.max("N").alias("N"),
+                                  *[F.sum(c).alias(name) for name, c in sums.items()])
+
+    def spread(total, squares, n):
+        variance = F.try_divide(F.col(squares) - F.try_divide(F.col(total) * F.col(total), F.col(n)), F.col(n) - 1)
+        return F.greatest(variance, F.lit(0.0)) / F.col(n)
+    error = F.sqrt(spread("_v", "_vv", "P") + spread("_w", "_ww", "N"))
+    return agg.select(*keys, F.try_divide(F.col("_v"), F.when(F.col("N") > 0, F.col("P"))).alias("auc"),
+                      F.when((F.col("P") > 1) & (F.col("N") > 1), error).alias("std_error"))
+
+
 def binned_auc(hist: DataFrame, keys: Sequence[str], bins: int = 1000,
                n_blocks: int | None = None) -> DataFrame:
     """AUC from a curve reduced to about ``bins`` points.

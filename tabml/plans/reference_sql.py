@@ -834,9 +834,7 @@ SELECT model_path, run_uuid, stages, corrupt_stages,
        CASE WHEN classifier_class = '' THEN NULL ELSE classifier_class END AS classifier_class,
        CASE WHEN param_doc IS NOT NULL THEN map_from_entries(list_transform(json_keys(param_doc),
          lambda k: struct_pack(key := k, value :=
-           CASE WHEN json_type(param_doc, '$."' || k || '"') = 'VARCHAR'
-                THEN param_doc ->> ('$."' || k || '"')
-                ELSE CAST(param_doc -> ('$."' || k || '"') AS VARCHAR) END))) END AS params,
+           CAST(param_doc -> ('$."' || k || '"') AS VARCHAR)))) END AS params,
        saved_at
 FROM catalog"""
 

@@ -7,7 +7,7 @@ metrics and tags, and the metadata file of every saved pipeline stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import decimal_or_null, ms_to_timestamp
@@ -296,7 +296,21 @@ def tuning_cost_frame(runs, params, metrics) -> DataFrame:
                  F.try_divide(F.sum("fit"), F.sum("timed")).alias("mean_candidate_seconds")))
 
 
-METADATA_SCHEMA = "class string, uid string, timestamp bigint, paramMap map<string,string>"
+METADATA_SCHEMA = "class string, uid string, timestamp bigint"
+# JSON text: a string; an object without objects in it; one of its entries.
+_STRING = r'"(?:[^"\\]|\\.)*"'
+_FLAT_OBJECT = rf'\{{(?:[^"{{}}]|{_STRING})*\}}'
+_ENTRY = rf'"((?:[^"\\]|\\.)*)"\s*:\s*({_STRING}|\[(?:[^"\[\]]|{_STRING})*\]|[^\s,}}\]]+)'
+
+
+def params_as_written(content) -> Column:
+    """paramMap of a stage's metadata: each value's own JSON text, blanks removed.
+
+    The text is cut out, as a parser would turn 0.10 into 0.1."""
+    whole = F.regexp_extract(content, rf'"paramMap"\s*:\s*({_FLAT_OBJECT})', 1)
+    values = F.transform(F.regexp_extract_all(whole, F.lit(_ENTRY), F.lit(2)),
+                         lambda v: F.regexp_replace(v, rf"({_STRING})|\s+", "$1"))
+    return F.map_from_arrays(F.regexp_extract_all(whole, F.lit(_ENTRY), F.lit(1)), values)
 
 
 def saved_model_catalog_frame(stages: DataFrame) -> DataFrame:
@@ -306,10 +320,10 @@ def saved_model_catalog_frame(stages: DataFrame) -> DataFrame:
              & F.ltrim(F.col("content")).startswith("{"))
     parsed = F.when(valid, F.from_json("content", METADATA_SCHEMA))
     rows = stages.select(model_path.alias("model_path"), run_uuid.alias("run_uuid"),
-                         valid.alias("valid"), parsed.alias("m"))
+                         valid.alias("valid"), parsed.alias("m"), "content")
     is_clf = F.col("valid") & F.col("m.class").contains(".classification.")
     clf = F.when(is_clf, F.struct(F.col("m.timestamp").alias("ts"), F.col("m.class").alias("cls"),
-                                  F.col("m.paramMap").alias("params")))
+                                  params_as_written(F.col("content")).alias("params")))
     # The classifier file of a model; if there were several, the latest.
     clf_order = F.when(is_clf, F.struct(F.col("m.timestamp"), F.col("m.class")))
     agg = rows.groupBy("model_path").agg(

@@ -70,6 +70,12 @@ def tree_scores(scored: DataFrame, total: float | None = None,
                        F.when(p1 > 0.5, 1.0).otherwise(0.0).alias("prediction"))
 
 
+def converged_regression(reg: float = 0.01, elastic_net: float = 0.0):
+    """Logistic regression that stops at its minimum, not at an iteration count."""
+    return estimator(LOGISTIC_REGRESSION, {"regParam": reg, "elasticNetParam": elastic_net,
+                                           "maxIter": 1000, "tol": 1e-12})
+
+
 # Jobs over a folder of tables -------------------------------------------------
 
 def fit_naive_bayes(spark: SparkSession, folder: str, smoothing: float = 1.0) -> DataFrame:
@@ -93,9 +99,7 @@ def fit_logistic_regression(spark: SparkSession, folder: str, reg: float = 0.01,
     """Coefficients per slot and the intercept of a converged, regularised
     logistic regression (penalty on standardised coefficients)."""
     encoders, tr, _ = encoded_split(modelling_rows(spark, folder))
-    lr = estimator(LOGISTIC_REGRESSION, {"regParam": reg, "elasticNetParam": elastic_net,
-                                         "maxIter": 1000, "tol": 1e-12})
-    model = lr.fit(tr)
+    model = converged_regression(reg, elastic_net).fit(tr)
     tr.unpersist()
     names = slot_names(encoders)
     coef = model.coefficients.toArray()

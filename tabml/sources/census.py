@@ -10,6 +10,8 @@ idempotent and independent of batch order or repeats.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,20 +33,21 @@ VERSION_ORDER = ["loaded_at", "hours_per_week", "income", "batch_id", *[
     c for c in SURVEY_COLUMNS if c not in ("hours_per_week", "income")]]
 
 
-def current_rows(records: DataFrame) -> DataFrame:
-    """One row per person_id: its current version, all columns unchanged."""
+def current_rows(records: DataFrame, *also: str) -> DataFrame:
+    """One row per person_id (and columns ``also``): its current version, all
+    columns unchanged."""
     latest = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER])).alias("_v")
-    picked = records.groupBy("person_id").agg(latest)
-    return picked.select("person_id", *[F.col("_v")[c].alias(c) for c in VERSION_ORDER]
-                         ).select(*RECORD_COLUMNS)
+    picked = records.groupBy("person_id", *also).agg(latest)
+    return picked.select("person_id", *also, *[F.col("_v")[c].alias(c) for c in VERSION_ORDER]
+                         ).select(*RECORD_COLUMNS, *also)
 
 
-def model_rows(current: DataFrame, spec=None) -> DataFrame:
+def model_rows(current: DataFrame, spec=None, keep: Sequence[str] = ()) -> DataFrame:
     """Validated modelling input: label plus the eleven used features.
 
     The label comes from the income text (see ``income_label``); rows with
     another label, a null feature or a negative numeric are dropped.
-    Feature values are copied verbatim.
+    Feature values are copied verbatim, and so are the columns ``keep``.
     """
     from tabml.operators.encoding import INCOME_SPEC
     spec = spec or INCOME_SPEC
@@ -55,4 +58,4 @@ def model_rows(current: DataFrame, spec=None) -> DataFrame:
         ok = ok & F.col(c).isNotNull()
     for c in spec.numeric:
         ok = ok & (F.col(c) >= 0)
-    return current.where(ok).select("person_id", label.alias("label"), *feats)
+    return current.where(ok).select("person_id", label.alias("label"), *feats, *keep)

@@ -89,7 +89,11 @@ def test_plot_points_are_bounded_and_exact(spark):
     hist = roc.score_histogram(frame(spark, rows), ["g"])
     full = {p["threshold"]: (p["tp"], p["fp"]) for p in roc.roc_points(hist, ["g"]).collect()}
     plot = roc.roc_plot_points(hist, ["g"], n_blocks=4).collect()
-    assert len(plot) <= 1002
+    assert len(plot) <= 2002
+    counts, exact = (sorted({tp + fp for tp, fp in points}) for points in (
+        [(p["tp"], p["fp"]) for p in plot], full.values()))
+    after = dict(zip(exact, exact[1:]))
+    assert all(b - a <= len(rows) / 1000 or after[a] == b for a, b in zip(counts, counts[1:]))
     assert all(full[p["threshold"]] == (p["tp"], p["fp"]) for p in plot)
     assert math.inf in {p["threshold"] for p in plot}
     assert min(p["threshold"] for p in plot) == min(full)
