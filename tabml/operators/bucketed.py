@@ -83,15 +83,18 @@ class BucketedTable:
     def bucket_of(self) -> Column:
         return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """Current rows of the given keys, reading only their buckets."""
+    def buckets_of(self, keys: DataFrame) -> DataFrame:
+        """Current rows of all buckets that the given keys fall into."""
         manifest = self._manifest()
         wanted = [r["b"] for r in keys.select(self.bucket_of().alias("b")).distinct().collect()]
         paths = [manifest[b][0] for b in sorted(wanted) if b in manifest and manifest[b][0]]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return (self.spark.read.schema(self.schema).parquet(*paths)
-                .join(keys.select(*self.key).distinct(), self.key, "left_semi"))
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """Current rows of the given keys, reading only their buckets."""
+        return self.buckets_of(keys).join(keys.select(*self.key).distinct(), self.key, "left_semi")
 
     def merge(self, rows: DataFrame, combine, touched_keys: DataFrame | None = None,
               epoch: int | None = None) -> None:

@@ -110,8 +110,12 @@ def stack_categories(df: DataFrame, spec: FeatureSpec = INCOME_SPEC,
 def category_index(train: DataFrame, spec: FeatureSpec = INCOME_SPEC) -> DataFrame:
     """feature, category, rows, index: 0 for the most frequent category of a
     feature, ties by code-point order of the text (as the indexer orders)."""
-    counts = (stack_categories(train, spec).where(F.col("category").isNotNull())
-              .groupBy("feature", "category").agg(F.count(F.lit(1)).alias("rows")))
+    return index_from_counts(stack_categories(train, spec).where(F.col("category").isNotNull())
+                             .groupBy("feature", "category").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def index_from_counts(counts: DataFrame) -> DataFrame:
+    """``category_index`` of counted categories: feature, category, rows."""
     # A vocabulary of dirty text can grow with the data, so the ranking uses
     # the size-checked scan rather than one window task per feature.
     ranked = rank_within(counts, ["feature"], [("rows", False), ("category", True)], "index")

@@ -62,7 +62,7 @@ def write_evaluation_rows(spark: SparkSession, scored: DataFrame, folder: str |
     folder = folder or new_folder(spark, "evaluation_rows")
     (evaluation_rows(scored).select("run_uuid", "person_id", "scored_at", "label", "score",
                                     "probability_1")
-     .write.partitionBy("run_uuid").parquet(folder))
+     .hint("rebalance", F.col("run_uuid")).write.partitionBy("run_uuid").parquet(folder))
     return folder
 
 
@@ -214,7 +214,7 @@ def roc_curve_per_run(spark: SparkSession, folder: str) -> DataFrame:
 def write_roc_points(spark: SparkSession, points: DataFrame, folder: str | None = None) -> str:
     """Write curve points as a table partitioned by run."""
     folder = folder or new_folder(spark, "roc_points")
-    points.write.partitionBy("run_uuid").parquet(folder)
+    points.hint("rebalance", F.col("run_uuid")).write.partitionBy("run_uuid").parquet(folder)
     return folder
 
 

@@ -173,7 +173,7 @@ def runs_table_frame(runs, experiments, params, metrics, tags, stages) -> DataFr
 def write_runs_table(spark: SparkSession, table: DataFrame, folder: str | None = None) -> str:
     """Write the runs table partitioned by experiment."""
     folder = folder or new_folder(spark, "runs_table")
-    table.write.partitionBy("experiment").parquet(folder)
+    table.hint("rebalance", F.col("experiment")).write.partitionBy("experiment").parquet(folder)
     return folder
 
 

@@ -94,3 +94,25 @@ def test_exports_experiment(spark, sf001, tmp_path):
     assert row.n_test < 400 or row.auc >= 0.65
     run = experiments.ResultStore(spark, str(tmp_path)).runs().first()
     assert run.run_id == row.run_id and run.tags["positive_label"] == ">50K" and run.metrics["auc"] == row.auc
+
+
+def test_rare_and_unseen_categories_share_a_slot(spark, sf001, tmp_path):
+    scored = {r.person_id: r for r in model_studies.rare_category_model(spark, sf001, str(tmp_path)).collect()}
+    test = modelling_rows(spark, sf001).where("split = 'test'")
+    assert len(scored) == test.count() and all(0 < r.probability_1 < 1 for r in scored.values())
+    assert any(r.rare for r in scored.values()) and not all(r.rare for r in scored.values())
+
+
+def test_a_rare_text_may_be_replaced_by_an_unseen_one(spark, tmp_path):
+    draw = random.Random(5)
+    rows = [(i, float(draw.random() < 0.4), draw.random(), draw.choice("ab"), f"t{i}",
+             "train" if i % 3 else "test") for i in range(900)]
+    spec = FeatureSpec("id", "label", ("x",), ("kind", "name"))
+    table = lambda change: spark.createDataFrame([(*r[:4], change(r[4]), r[5]) for r in rows],
+                                                 "id long, label double, x double, kind string, name string, split string")
+    scores = []
+    for n, change in enumerate((lambda t: t, lambda t: t if int(t[1:]) % 3 else "never seen", lambda t: t if int(t[1:]) % 3 else None)):
+        found = model_studies.rare_category_scores(table(change), str(tmp_path / str(n)), spec, 0.01).collect()
+        assert len(found) == 300 and {r.rare for r in found} == {1}
+        scores.append({r.id: pytest.approx(r.probability_1) for r in found})
+    assert scores[0] == scores[1] == scores[2]
