@@ -105,9 +105,13 @@ def scan_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> Dat
     parts = (found.where(F.col("_text").isNotNull()).groupBy("_text")
              .agg(F.first(F.concat("base_spans", "_weak")).alias("_parts")))
     linked = F.coalesce(F.col("_linked"), F.array().cast(SPANS))
-    return (found.join(_linked(parts, scope), F.col("_text") == F.col("_linked_text"), "left")
-            .withColumn("secret_spans", F.array_sort(F.concat("base_spans", linked)))
-            .drop("_weak", "_text", "_linked", "_linked_text"))
+    joined = (found.where(F.col("_text").isNotNull())
+              .join(_linked(parts, scope), F.col("_text") == F.col("_linked_text"), "left")
+              .withColumn("secret_spans", F.array_sort(F.concat("base_spans", linked))))
+    # Most texts have nothing to link; they stay where they are.
+    alone = found.where(F.col("_text").isNull()).withColumn("secret_spans", F.col("base_spans"))
+    added = ("_weak", "_text", "_linked", "_linked_text")
+    return alone.drop(*added).unionByName(joined.drop(*added))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
