@@ -6,6 +6,10 @@ the buckets, and one over the words of the first, give the lowest rank by findin
 the first set bit, so a merge costs the same in a piece of ten
 bytes or ten million.  Pairs that a merge has changed stay in their bucket and
 are skipped when their turn comes.
+
+The short pieces of many texts share one queue: laid end to end they form one
+long list, with a gap between pieces that nothing merges across, and each turn
+of a rank merges its first pair in every piece at once.
 """
 
 from __future__ import annotations
@@ -30,16 +34,17 @@ from tabml.sources.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
-REMEMBERED, REMEMBERED_LENGTH, LONG_TEXT = 500_000, 48, 1_000_000
-#: Ids that are handed on at a time.
-TOGETHER = 1 << 18
+REMEMBERED, REMEMBERED_LENGTH, LONG_TEXT = 200_000, 48, 1_000_000
+#: Characters whose texts are encoded and handed on at a time.
+TOGETHER = 1 << 22
 
 
 class Codec(dict):
     """A vocabulary; as a dict, pieces of text and their ids as packed ints.
 
-    Only short pieces are remembered, and all are forgotten when there are many,
-    so its size has a bound."""
+    Only short pieces are remembered.  When there are many, they become the older
+    half of the memory and those before them are forgotten, so its size has a
+    bound and pieces that keep coming up stay."""
 
     def __init__(self, vocabulary: bytes, pattern: str = PATTERN):
         super().__init__()
@@ -52,12 +57,23 @@ class Codec(dict):
         #: A bit for each rank; all are clear between pieces.
         self._bits = [0] * ((size >> 8) + 1)
         self._pattern = regex.compile(pattern)
+        self._older: dict[str, bytes] = {}
+        #: All pairs of tokens that merge, as left * base + right in order, and the ranks they merge to.
+        self._base = size + 1
+        pairs = sorted((self.ranks[token[:cut]] * self._base + self.ranks[token[cut:]], rank)
+                       for token, rank in self.ranks.items() for cut in range(1, len(token))
+                       if token[:cut] in self.ranks and token[cut:] in self.ranks)
+        self._pairs = np.array([*pairs, (self._base ** 2, size)], dtype=np.int64).T.copy()
+
+    def _make_room(self, n: int) -> None:
+        if len(self) + n > REMEMBERED:
+            self._older = dict(self)
+            self.clear()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self.merge(piece.encode())).tobytes()
+        ids = self._older.get(piece) or array("i", self.merge(piece.encode())).tobytes()
         if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED:
-                self.clear()
+            self._make_room(1)
             self[piece] = ids
         return ids
 
@@ -114,6 +130,87 @@ class Codec(dict):
             at = after[at]
         return ids
 
+    def merge_all(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of many short pieces, as ``merge`` finds them for each."""
+        base, bits, (keys, merged) = self._base, self._bits, self._pairs
+        none = base - 1
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        ends = np.cumsum(lengths)
+        n = int(ends[-1])
+        owner = np.repeat(np.arange(len(pieces)), lengths)
+        single = np.array([self.ranks.get(bytes([b]), none) for b in range(256)])
+        # Place n stands before and after every piece; its token merges with nothing.
+        token = np.append(single[np.frombuffer(b"".join(pieces), np.uint8)], none)
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after[ends - 1] = before[ends - lengths] = n
+
+        def ranks(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            pair = token[left] * base + token[right]
+            at = np.searchsorted(keys, pair)
+            return np.where(keys[at] == pair, merged[at], none)
+
+        waiting = np.append(ranks(np.arange(n), after[:n]), none)
+        alive = np.ones(n + 1, dtype=bool)
+        alive[n] = False
+        buckets: dict[int, list[np.ndarray]] = {}
+        summary = 0
+        new, places = waiting, np.arange(n + 1)
+        while True:
+            found = np.flatnonzero(new < none)
+            found = found[np.argsort(new[found], kind="stable")]
+            new, places = new[found], places[found]
+            edges = [0, *(np.flatnonzero(new[1:] != new[:-1]) + 1).tolist(), len(new)]
+            for rank, start, end in zip(new[edges[:-1]].tolist() if len(new) else (), edges, edges[1:]):
+                if rank in buckets:
+                    buckets[rank].append(places[start:end])
+                    continue
+                buckets[rank] = [places[start:end]]
+                summary |= 1 << (rank >> 8)
+                bits[rank >> 8] |= 1 << (rank & 255)
+            if not summary:
+                break
+            word = (summary & -summary).bit_length() - 1
+            lowest = bits[word] & -bits[word]
+            rank = (word << 8) + lowest.bit_length() - 1
+            bits[word] ^= lowest
+            if not bits[word]:
+                summary ^= 1 << word
+            left = np.concatenate(buckets.pop(rank))
+            left = left[waiting[left] == rank]
+            later = left[:0]
+            if len(left) > 1:
+                left.sort()
+                again = np.append(False, owner[left[1:]] == owner[left[:-1]])
+                left, later = left[~again], left[again]
+            right = after[left]
+            end = after[right]
+            token[left], after[left], before[end] = rank, end, left
+            waiting[right], alive[right] = none, False
+            places = np.concatenate([left, before[left]])
+            new = waiting[places] = ranks(places, np.concatenate([end, left]))
+            if len(later):
+                later = later[waiting[later] == rank]
+                places, new = np.concatenate([places, later]), np.concatenate([new, np.full(len(later), rank)])
+        ids = token[alive].astype(np.int32).tobytes()
+        cuts = (4 * np.cumsum(np.bincount(owner[alive[:n]], minlength=len(pieces)))).tolist()
+        return [ids[a:b] for a, b in zip([0, *cuts], cuts)]
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; new short pieces of all texts are merged together."""
+        split = [self._pattern.findall(text) if len(text) < LONG_TEXT else None for text in texts]
+        fresh = [piece for piece in set().union(*filter(None, split)).difference(self)
+                 if len(piece) <= REMEMBERED_LENGTH and piece not in self._older]
+        raw = [piece.encode() for piece in fresh]
+        whole = {piece: array("i", [self.ranks[r]]).tobytes() for piece, r in zip(fresh, raw) if r in self.ranks}
+        parts = [(piece, r) for piece, r in zip(fresh, raw) if piece not in whole]
+        self._make_room(len(fresh))
+        self.update(whole)
+        if parts:
+            self.update(zip([piece for piece, _ in parts], self.merge_all([r for _, r in parts])))
+        return [self.encode(text) if pieces is None
+                else np.frombuffer(b"".join(map(self.__getitem__, pieces)), dtype=np.int32)
+                for text, pieces in zip(texts, split)]
+
     def encode(self, text: str) -> np.ndarray:
         pieces = (self._pattern.findall(text) if len(text) < LONG_TEXT
                   else (m[0] for m in self._pattern.finditer(text)))
@@ -177,13 +274,13 @@ def _tokens_and_bytes(ranks: bytes, pattern: str, text: int) -> Callable:
                 names=[*part.schema.names, "token_ids", "decoded"])
 
         for batch in batches:
-            start, size, ids = 0, 0, []
+            start, size, texts = 0, 0, []
             for at, value in enumerate(batch.column(text), 1):
-                ids.append(codec.encode(value.as_py() or ""))
-                size += len(ids[-1])
+                texts.append(value.as_py() or "")
+                size += len(texts[-1])
                 if size >= TOGETHER or at == len(batch):
-                    yield add(batch.slice(start, at - start), ids)
-                    start, size, ids = at, 0, []
+                    yield add(batch.slice(start, at - start), codec.encode_all(texts))
+                    start, size, texts = at, 0, []
     return convert
 
 

@@ -40,6 +40,14 @@ def test_long_pieces_and_random_text(vocabulary, peer):
         assert codec.encode(text).tolist() == peer.encode_ordinary(text)
 
 
+def test_texts_that_share_a_queue_do_not_affect_each_other(vocabulary, peer):
+    codec, draw = Codec(vocabulary), random.Random(3)
+    for _ in range(4):
+        texts = ["".join(draw.choices("aabcthe \n'é漢ing0😀", k=draw.randrange(60))) for _ in range(400)]
+        texts += ["", "a" * 47, "ab" * 23, " ", texts[0], "x" * 1_000]
+        assert [ids.tolist() for ids in codec.encode_all(texts)] == [peer.encode_ordinary(t) for t in texts]
+
+
 def test_ids_and_bytes_from_one_pass(spark, peer, tmp_path):
     docs = odd_documents(spark).withColumn("decoded", F.lit("replaced"))
     for r in with_tokens(docs).collect():
