@@ -10,9 +10,12 @@ if both do.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabml.llm.text import let
 from tabml.sources.tables import read_table
 
 #: kind -> (pattern, group that holds the value, least length of the value), in
@@ -35,9 +38,34 @@ PATTERNS = STRONG | WEAK
 ROLES = {"assign": "secret", "hex": "secret", "bare": "secret", "access": "identifier",
          "user": "identifier", "endpoint": "endpoint"}
 SCOPE = 400
+#: Items of an array that are worked through together.
+PIECE = 256
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """What ``merge`` makes of 0 and all ints of an array up to each of them.
+
+    An array that grows is copied at every step, so the values are merged in
+    pieces, each from what those before it came to; time stays near linear."""
+    def scan(piece: Column, start: Column) -> Column:
+        step = lambda done, x: F.concat(done, F.array(merge(F.element_at(done, -1), x)))
+        return F.aggregate(piece, F.array(start), step)
+
+    total = lambda piece: F.aggregate(piece, F.lit(0), merge)
+    joined = lambda pieces: F.zip_with(
+        pieces, F.slice(scan(F.transform(pieces, total), F.lit(0)), F.lit(1), F.size(pieces)),
+        lambda piece, start: F.slice(scan(piece, start), F.lit(2), F.size(piece)))
+    return F.flatten(let(in_pieces(values), joined))
+
+
+def in_pieces(values: Column) -> Column:
+    """An array cut into arrays of ``PIECE`` items, the last one shorter."""
+    return let(values, lambda whole: F.transform(
+        F.sequence(F.lit(0), F.floor(F.greatest(F.size(whole) - 1, F.lit(0)) / PIECE).cast("int")),
+        lambda k: F.slice(whole, k * PIECE + 1, F.lit(PIECE))))
+
+
 def find_spans(text: Column, kind: str) -> Column:
     """The spans of one kind in code points, end exclusive, from left to right.
 
@@ -45,20 +73,18 @@ def find_spans(text: Column, kind: str) -> Column:
     of both is each match's place."""
     pattern, group, least = PATTERNS[kind]
     rank = list(PATTERNS).index(kind)
-    found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
-    start = lambda state, x: state["at"] + F.length(x["gap"])
-    span = lambda state, x: F.struct(
-        start(state, x).alias("start"), F.lit(rank).alias("rank"),
-        (start(state, x) + F.length(x["match"])).alias("end"), F.lit(kind).alias("kind"))
-    step = lambda state, x: F.struct(
-        (start(state, x) + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"),
-        F.when(F.length(x["value"]) >= least, F.concat(state["spans"], F.array(span(state, x))))
-        .otherwise(state["spans"]).alias("spans"))
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return (F.when(text.rlike(pattern), F.aggregate(found, none, step, lambda s: s["spans"]))
-            .otherwise(F.array().cast(SPANS)))
+    gaps = F.transform(F.split(text, pattern, -1), F.length)
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    span = lambda x: F.struct(
+        (x["end"] - x["length"]).alias("start"), F.lit(rank).alias("rank"), x["end"].alias("end"),
+        F.lit(kind).alias("kind"))
+    ends = lambda lengths: running(F.zip_with(gaps, lengths, lambda g, n: g + F.coalesce(n, F.lit(0))),
+                                   lambda x, y: x + y)
+    places = let(F.transform(found, F.length), lambda lengths: F.arrays_zip(
+        ends(lengths).alias("end"), lengths.alias("length"), F.transform(values, F.length).alias("value")))
+    return (F.when(text.rlike(pattern), F.transform(F.filter(places, lambda x: x["value"] >= least), span))
+            .otherwise(F.array()).cast(SPANS))
 
 
 def _linked(parts: DataFrame, scope: int) -> DataFrame:
@@ -95,8 +121,7 @@ def scan_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> Dat
     Null and empty texts have none.  Every row and other column stays, columns
     named like the added ones are replaced.  Links are found once per distinct
     text that has a weak span and another part, so copies of a text cost nothing
-    more.  Time grows with the square of the number of findings in one text,
-    which a text of thousands still takes in its stride."""
+    more."""
     body = F.coalesce(F.col(text), F.lit(""))
     spans = lambda kinds: F.array_sort(F.concat(*[find_spans(body, k) for k in kinds]))
     found = docs.withColumns({"base_spans": spans(STRONG), "_weak": spans(WEAK)}).withColumn(
@@ -116,15 +141,21 @@ def scan_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> Dat
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with every span, or run of overlapping spans, replaced by a mark."""
-    nothing = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    step = lambda state, s: F.struct(
-        F.when(s["start"] >= state["at"],
-               F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]),
-                        F.lit(mark))).otherwise(state["out"]).alias("out"),
-        F.greatest(state["at"], s["end"]).alias("at"))
-    rest = lambda state: F.concat(state["out"],
-                                  F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, nothing, step, rest)).otherwise(text)
+    def cut(covered: Column) -> Column:
+        """Each mark with the text before it, taken from a short stretch of the whole."""
+        covered = F.concat(F.array(F.lit(0)), covered)
+        marks = F.filter(F.zip_with(spans, covered, lambda s, done: F.struct(
+            done.alias("from"), s["start"].alias("to"))), lambda m: m["to"] >= m["from"])
+        kept = lambda piece, stretch: F.array_join(F.transform(piece, lambda m: F.concat(
+            F.substring(stretch, m["from"] - piece[0]["from"] + 1, m["to"] - m["from"]), F.lit(mark))), "")
+        stretches = F.transform(in_pieces(marks), lambda piece: let(
+            F.substring(text, piece[0]["from"] + 1, F.element_at(piece, -1)["to"] - piece[0]["from"]),
+            lambda stretch: kept(piece, stretch)))
+        return F.concat(F.array_join(stretches, ""),
+                        F.substring(text, F.element_at(covered, -1) + 1, F.length(text)))
+
+    ends = running(F.transform(spans, lambda s: s["end"]), lambda x, y: F.greatest(x, y))
+    return F.when(F.size(spans) > 0, let(ends, cut)).otherwise(text)
 
 
 def span_list(spans: Column) -> Column:
