@@ -1,6 +1,11 @@
+import numpy as np
+import pytest
+from pyspark.ml.linalg import Vectors
+
 from tabml.operators import models
-from tabml.operators.models import fewer_parts, fit_layout, persisted
+from tabml.operators.models import NAIVE_BAYES, estimator, fewer_parts, fit_layout, persisted
 from tabml.operators.prefix import segmented_scan
+from tabml.operators.tuning import fit_all
 
 
 def test_fits_start_as_many_tasks_as_their_rows_need(spark, monkeypatch):
@@ -21,3 +26,26 @@ def test_a_scan_of_few_rows_is_right_without_a_number_of_blocks(spark):
     scan = segmented_scan(spark.range(500).selectExpr("id % 2 AS g", "id"), ["g"], [("id", True)], sums=["id"])
     rows = scan.collect()
     assert len(rows) == 500 and all(r.cum_id == sum(range(r.g, r.id + 1, 2)) for r in rows)
+
+
+def test_naive_bayes_candidates_read_the_training_rows_once(spark):
+    rows = [(float(i % 3 == 0), Vectors.dense(i % 2, i % 7, 1000.5 * i)) for i in range(200)]
+    train, passes = spark.createDataFrame(rows, ["label", "features"]), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(batch.num_rows)
+            yield batch
+    candidates = [{"smoothing": s} for s in ("0", "1", "5")]
+    found = fit_all(NAIVE_BAYES, candidates, train.mapInArrow(counted, train.schema), 1, 3)
+    assert passes.value == len(rows)
+    for params, model in zip(candidates, found):
+        whole = estimator(NAIVE_BAYES, params).fit(train)
+        assert np.allclose(model.theta.toArray(), whole.theta.toArray(), rtol=1e-12)
+        assert np.allclose(model.pi.toArray(), whole.pi.toArray(), rtol=1e-12)
+
+
+def test_naive_bayes_refuses_a_negative_value_among_greater_ones(spark):
+    rows = [(0.0, Vectors.dense(5.0)), (0.0, Vectors.dense(-1.0)), (1.0, Vectors.dense(2.0))]
+    with pytest.raises(Exception, match="(?i)negative"):
+        fit_all(NAIVE_BAYES, [{"smoothing": "1"}], spark.createDataFrame(rows, ["label", "features"]), 1, 1)
