@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
@@ -27,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tabml.session import new_folder, shuffle_partitions
 from tabml.sources.tables import read_table
@@ -39,30 +41,43 @@ BLOCKS = ("shard int, block int, dictionary string, doc_ids array<long>, n_token
           "offsets array<int>, frames binary")
 
 
-def _bare(word: str) -> str:
-    """The part of a word whose ids stand for themselves: lower case, no last mark."""
-    if not word.isascii():
-        return word
-    return (word[:-1] if word[-1:] in (".", ",") and word[-2:-1].isalpha() else word).lower()
+def _class(chars: list[str]) -> str:
+    return re.escape("".join(chars))
+
+
+#: Printable Latin characters.  An apostrophe may join letters, "<" may open a
+#: special token, and a capital I with a dot becomes a letter and a mark.
+_LATIN = [c for c in map(chr, range(33, 0x180)) if c.isprintable() and c not in "'<\u0130"]
+_LETTERS, _NUMBERS = _class([c for c in _LATIN if c.isalpha()]), _class([c for c in _LATIN if c.isnumeric()])
+_PLAIN = re.compile(f"[{_class(_LATIN)}]+")
+_PIECES = re.compile(f"[{_LETTERS}]+|[{_NUMBERS}]|[^{_LETTERS}{_NUMBERS}]+")
 
 
 class Words(dict):
     """Words and their packed ids.
 
-    The tokenizer lowers letters and splits at white space and before a last full
-    stop or comma, then merges.  So a text's ids are those of its space-separated
-    words in turn, and a word's those of its bare form and its mark."""
+    The tokenizer lowers letters, splits at white space and between letters, single
+    digits and marks, then merges within each piece.  So a text's ids are those of
+    its space-separated words in turn, and a plain word's those of its pieces.  The
+    merges alone take a fifth of the time of the whole tokenizer, which encodes all
+    other words."""
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(tokenizer)
+        self._model, self._bytes = self._tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def _merged(self, piece: str) -> bytes:
+        if not piece.isascii():
+            piece = self._bytes.pre_tokenize_str(piece)[0][0]
+        return array("I", [token.id for token in self._model.tokenize(piece)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        bare = _bare(word)
-        if bare == word:
+        if not _PLAIN.fullmatch(word):
             ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         else:
-            ids = self[bare] if len(bare) == len(word) else self[bare] + self[word[-1]]
+            pieces = _PIECES.findall(word.lower())
+            ids = self._merged(word) if pieces == [word] else b"".join(map(self.__getitem__, pieces))
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED:
                 self.clear()

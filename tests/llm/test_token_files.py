@@ -44,3 +44,17 @@ def test_words_give_the_ids_of_whole_texts():
     texts += ["a.", "A,", ".", ",", "..", "a.,", "a1.", "don't.", "it's,", "<|endoftext|>.", "x<|endoftext|>,"]
     for text in texts:
         assert np.frombuffer(words.encode(text, END), "<u4").tolist() == [*peer.encode(text, add_special_tokens=False).ids, END], text
+
+
+def test_plain_words_need_only_the_merges():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+        model = file.read()
+    peer, words, draw = Tokenizer.from_str(model), Words(model), random.Random(8)
+    plain = ["Straße!!", "déjà-vu,&&&", "x1½²3", "ÀÉŸ.", "A_b", "ſŉ"]
+    expected = [[*peer.encode(word, add_special_tokens=False).ids, END] for word in plain]
+    whole, words._tokenizer = words._tokenizer, None
+    assert [np.frombuffer(words.encode(word, END), "<u4").tolist() for word in plain] == expected
+    words._tokenizer = whole
+    for _ in range(3_000):
+        text = "".join(map(chr, draw.choices(range(0x260), k=12)))
+        assert np.frombuffer(words.encode(text, END), "<u4").tolist() == [*peer.encode(text, add_special_tokens=False).ids, END], ascii(text)
