@@ -44,6 +44,8 @@ PLAUSIBLE = 0.50
 #: Shingles in one tile of a crowd, and what a text counts besides its own.
 TILE = 1 << 18
 TEXT_WEIGHT = 100
+#: Texts of a tile that are compared at once with all of the other.
+STRIP = 128
 
 _SEEDS = mixed(np.arange(VALUES, dtype=np.uint64), 7) | np.uint64(1)
 #: Each order starts with values of its own.
@@ -176,6 +178,21 @@ def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   names=["id", "shingles"])
 
 
+def _merged(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``label`` with the smallest label of all that the links a-b lead to."""
+    while True:
+        low, high = np.minimum(label[a], label[b]), np.maximum(label[a], label[b])
+        apart = low < high
+        if not apart.any():
+            return label
+        a, b = a[apart], b[apart]
+        to = np.arange(label.max() + 1)
+        np.minimum.at(to, high[apart], low[apart])
+        while (to[to] != to).any():
+            to = to[to]
+        label = to[label]
+
+
 def _linked(tiles: pa.Table) -> pa.Table:
     """Two tiles, or one with itself -> each id with the smallest id that links
     between the tiles lead to."""
@@ -191,21 +208,20 @@ def _linked(tiles: pa.Table) -> pa.Table:
     row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    shared, width = np.zeros((len(x), len(y)), dtype=np.float32), 2048
+    shared, width = np.zeros((len(x), len(y)), dtype=np.float32), 512
     for left in range(0, int(common.sum()), width):
         at, to = np.searchsorted(column, [left, left + width])
         has = np.zeros((len(sets), width), dtype=np.float32)
         has[row[at:to], column[at:to] - left] = 1
-        shared += has[x] @ has[y].T
-    shared = shared.astype(np.int64)
-    a, b = np.nonzero(100 * shared >= SIMILAR * (sizes[x][:, None] + sizes[y] - shared))
-    a, b, least = x[a], y[b], ids.copy()
-    while True:
-        before = least.copy()
-        np.minimum.at(least, b, least[a])
-        np.minimum.at(least, a, least[b])
-        if (least == before).all():
-            break
+        other = has[y].T
+        for strip in range(0, len(x), STRIP):
+            shared[strip:strip + STRIP] += has[x[strip:strip + STRIP]] @ other
+    known, label = np.unique(ids, return_inverse=True)
+    for strip in range(0, len(x), STRIP):
+        rows, both = x[strip:strip + STRIP], shared[strip:strip + STRIP].astype(np.int64)
+        a, b = np.nonzero(100 * both >= SIMILAR * (sizes[rows][:, None] + sizes[y] - both))
+        label = _merged(label, rows[a], y[b])
+    least = known[label]
     return pa.table({"a": least, "b": ids}).filter(pa.array(least != ids))
 
 

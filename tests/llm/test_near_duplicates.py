@@ -1,10 +1,13 @@
 import random
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from samples import SCHEMA, odd_rows, prose
 
-from tabml.llm.near_duplicates import near_duplicates
+from tabml.llm.near_duplicates import _linked, near_duplicates
 
 
 def shingle_set(text):
@@ -60,5 +63,17 @@ def test_copies_that_are_similar_only_to_their_base(spark):
     assert sum(kept for _, _, kept in groups.values()) == 1
 
 
+def test_full_tiles_of_copies_are_linked_in_little_memory():
+    n = 2600
+    tiles = pa.table({"id": pa.array(range(2 * n, 0, -1)), "second": pa.array([i >= n for i in range(2 * n)]),
+                      "shingles": pa.array([np.arange(10, dtype=np.uint64).tobytes()] * (2 * n), pa.binary())})
+    tracemalloc.start()
+    links = _linked(tiles)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links["a"].unique().to_pylist() == [1] and links.num_rows == 2 * n - 1
+    assert peak < 100e6
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
