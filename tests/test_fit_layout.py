@@ -1,11 +1,12 @@
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 
 from tabml.operators import models
-from tabml.operators.models import NAIVE_BAYES, estimator, fewer_parts, fit_layout, persisted
+from tabml.operators.models import LOGISTIC_REGRESSION, NAIVE_BAYES, estimator, fewer_parts, fit_layout, persisted
 from tabml.operators.prefix import segmented_scan
-from tabml.operators.tuning import fit_all
+from tabml.operators.tuning import expand, fit_all, model_aucs
 
 
 def test_fits_start_as_many_tasks_as_their_rows_need(spark, monkeypatch):
@@ -49,3 +50,17 @@ def test_naive_bayes_refuses_a_negative_value_among_greater_ones(spark):
     rows = [(0.0, Vectors.dense(5.0)), (0.0, Vectors.dense(-1.0)), (1.0, Vectors.dense(2.0))]
     with pytest.raises(Exception, match="(?i)negative"):
         fit_all(NAIVE_BAYES, [{"smoothing": "1"}], spark.createDataFrame(rows, ["label", "features"]), 1, 1)
+
+
+@pytest.mark.parametrize("classes, fits_needed", [(2, 4), (1, 2)])
+def test_a_regression_that_ends_early_is_not_fitted_again(spark, monkeypatch, classes, fits_needed):
+    rows = [(float(i * i % 97 % 10 < 3 and classes > 1), Vectors.dense(i % 2, i * i % 97, i % 11)) for i in range(600)]
+    train, fits, fit = spark.createDataFrame(rows, ["label", "features"]).cache(), [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, rows: fits.append(self) or fit(self, rows))
+    candidates = expand([("regParam", ["0.01", "2.0"]), ("elasticNetParam", ["1.0"]), ("maxIter", ["1", "3", "5"])])
+    found = fit_all(LOGISTIC_REGRESSION, candidates, train, 1, 4)
+    assert len(fits) == fits_needed
+    own = [estimator(LOGISTIC_REGRESSION, params).fit(train) for params in candidates]
+    for model, other in zip(found, own):
+        assert model.coefficients == other.coefficients and model.intercept == other.intercept
+    assert model_aucs(found, train) == model_aucs(own, train)
